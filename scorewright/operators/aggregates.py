@@ -84,6 +84,14 @@ def approx_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int
                  F.percentile_approx(value, 0.5, accuracy).alias("median_score")))
 
 
+def ordered_join(label: str, order: Sequence[str], sep: str = " - "):
+    """Aggregate: the group's ``label`` values joined by ``sep`` in ``order``.
+
+    The result is one string per group, so its size is the group's number of rows."""
+    packed = F.struct(*[F.col(c) for c in order], F.col(label).alias("_label"))
+    return F.array_join(F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["_label"]), sep)
+
+
 def _not_null(keys: Sequence[str], *cols: str):
     cond = F.lit(True)
     for c in [*keys, *cols]:

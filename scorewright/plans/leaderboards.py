@@ -34,19 +34,13 @@ def first_event_per_player(spark: SparkSession, folder: str) -> DataFrame:
     return first_events(_events(spark, folder)).select("name", "event_id", "ts_ms", "score", "nationality")
 
 
-def joined_in_order(name: str, order: tuple[str, ...], sep: str = " - "):
-    """``name`` of the group's rows joined by ``sep`` in ``order``."""
-    packed = F.struct(*[F.col(c) for c in order], F.col(name).alias("_label"))
-    return F.array_join(F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["_label"]), sep)
-
-
 def first_players_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Per nationality, the players whose first event carried it, in arrival order, with
     the total of those first scores."""
     first = first_events(_events(spark, folder))
     kept = first.where(F.col("nationality").isNotNull() & F.col("score").isNotNull())
     return (kept.groupBy("nationality")
-            .agg(joined_in_order("name", ARRIVAL_ORDER).alias("names"),
+            .agg(agg.ordered_join("name", ARRIVAL_ORDER).alias("names"),
                  F.count(F.lit(1)).alias("n_players"),
                  F.sum("score").cast("bigint").alias("total_score")))
 
