@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 ARRIVAL_ORDER = ("arrival_ts", "event_id")
 
 
-def drop_copies(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """Keep one row per ``key``; redelivered copies are identical rows.
+def drop_copies(df: DataFrame, columns: Sequence[str] | None = None, key: str = "event_id") -> DataFrame:
+    """Keep one row per ``key`` with ``columns`` (all columns by default).
 
-    One shuffle on ``key`` with a map-side partial aggregate, so copies that sit in the
-    same input split are merged before they move.
+    Redelivered copies are identical rows, so this is a ``distinct`` over the key and the
+    needed columns: a hash aggregate with a map-side partial step (copies in the same
+    input split merge before they move) and one shuffle of only those columns.
     """
-    return df.dropDuplicates([key])
+    if columns is not None:
+        df = df.select(key, *[c for c in columns if c != key])
+    return df.distinct()
 
 
 def copy_counts(df: DataFrame, key: str = "event_id") -> DataFrame:

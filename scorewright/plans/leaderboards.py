@@ -19,6 +19,10 @@ from scorewright.operators.topk import top_n
 from scorewright.sources.tables import read_table
 
 
+# Columns the per-nationality summary reads.
+SUMMARY_COLUMNS = ["nationality", "score", "name", "arrival_ts"]
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_events")
 
@@ -47,7 +51,7 @@ def first_players_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
 
 def nationality_avg_score(spark: SparkSession, folder: str) -> DataFrame:
     """Average score per nationality, truncated toward zero."""
-    return agg.group_avg(drop_copies(_events(spark, folder)), ["nationality"], "score")
+    return agg.group_avg(drop_copies(_events(spark, folder), ["nationality", "score"]), ["nationality"], "score")
 
 
 def nationality_max_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +61,7 @@ def nationality_max_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_avg_score(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated average score per (nationality, name)."""
-    events = drop_copies(_events(spark, folder)).where(F.col("name").isNotNull())
+    events = drop_copies(_events(spark, folder), ["nationality", "name", "score"]).where(F.col("name").isNotNull())
     return agg.group_avg(events, ["nationality", "name"], "score", out="avg_score_player")
 
 
@@ -79,12 +83,13 @@ def summary_of(events: DataFrame) -> DataFrame:
 
 def nationality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per nationality: truncated average score beside the top player and score."""
-    return summary_of(drop_copies(_events(spark, folder)))
+    return summary_of(drop_copies(_events(spark, folder), SUMMARY_COLUMNS))
 
 
 def best_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """The nationalities whose truncated average score is the highest (ties kept)."""
-    return agg.best_groups(agg.group_avg(drop_copies(_events(spark, folder)), ["nationality"], "score"))
+    return agg.best_groups(agg.group_avg(drop_copies(_events(spark, folder), ["nationality", "score"]),
+                                         ["nationality"], "score"))
 
 
 def top_scores_of(events: DataFrame, n: int = 3) -> DataFrame:
@@ -103,7 +108,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def nationality_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Names seen with more than one nationality."""
-    events = drop_copies(_events(spark, folder)).where(
+    events = drop_copies(_events(spark, folder), ["name", "nationality"]).where(
         F.col("name").isNotNull() & F.col("nationality").isNotNull())
     return (events.groupBy("name")
             .agg(F.array_sort(F.collect_set("nationality")).alias("nationalities"),
@@ -133,7 +138,7 @@ def top_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_top_player(spark: SparkSession, folder: str) -> DataFrame:
     """Per match, the event count and the top-scoring event's player."""
-    events = drop_copies(_events(spark, folder))
+    events = drop_copies(_events(spark, folder), ["match_id", "score", "name", "arrival_ts"])
     best = best_row_struct("score", ARRIVAL_ORDER, ["name", "event_id"])
     return (events.groupBy("match_id")
             .agg(F.count(F.lit(1)).alias("n_events"),
@@ -144,7 +149,7 @@ def match_top_player(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_nationality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC event day and nationality: events, truncated average, top player and score."""
-    events = drop_copies(_events(spark, folder)).withColumn(
+    events = drop_copies(_events(spark, folder), [*SUMMARY_COLUMNS, "ts_ms"]).withColumn(
         "day", F.to_date(F.timestamp_millis(F.col("ts_ms"))))
     return (agg.group_summary(events, ["day", "nationality"], "score", "name", with_count=True)
             .select("day", "nationality", "n_events", "avg_score", "top_name", "top_score"))
@@ -152,7 +157,7 @@ def daily_nationality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per name: events, first and last event time, score total and null scores."""
-    events = drop_copies(_events(spark, folder)).where(F.col("name").isNotNull())
+    events = drop_copies(_events(spark, folder), ["name", "ts_ms", "score"]).where(F.col("name").isNotNull())
     return (events.groupBy("name")
             .agg(F.count(F.lit(1)).alias("n_events"),
                  F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"),
@@ -164,7 +169,7 @@ def unrostered_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names in the events that the roster does not list (exact match), with event counts.
 
     Events are counted per name first, so the anti-join sees one row per name."""
-    events = drop_copies(_events(spark, folder)).where(F.col("name").isNotNull())
+    events = drop_copies(_events(spark, folder), ["name"]).where(F.col("name").isNotNull())
     counts = events.groupBy("name").agg(F.count(F.lit(1)).alias("n_events"))
     roster = broadcast_if_small(read_table(spark, folder, "roster").select("name"))
     return counts.join(roster, on="name", how="left_anti")
@@ -177,12 +182,13 @@ def approx_players_per_nationality(spark: SparkSession, folder: str) -> DataFram
 
 def approx_median_score(spark: SparkSession, folder: str) -> DataFrame:
     """Exact score count and approximate median score per nationality."""
-    return agg.approx_median(drop_copies(_events(spark, folder)), ["nationality"], "score")
+    return agg.approx_median(drop_copies(_events(spark, folder), ["nationality", "score"]), ["nationality"], "score")
 
 
 def rendered_player_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each event as the line 'Name: n, Score: s, Nationality: c'."""
-    return drop_copies(_events(spark, folder)).select("event_id", render_player().alias("value"))
+    return (drop_copies(_events(spark, folder), ["name", "score", "nationality"])
+            .select("event_id", render_player().alias("value")))
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the input tables.

@@ -89,7 +89,8 @@ def rolling_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write each event's rendered line to rolling text files (at most 1 MiB each) and read
     the folder back, one row per line."""
     out = work_folder(spark, "rolling_text_files", fresh=True)
-    lines = drop_copies(read_table(spark, folder, "score_events")).select(render_player().alias("value"))
+    lines = (drop_copies(read_table(spark, folder, "score_events"), ["name", "score", "nationality"])
+             .select(render_player().alias("value")))
     write_lines(lines, f"{out}/lines")
     return read_lines(spark, f"{out}/lines")
 

@@ -68,7 +68,7 @@ def nationality_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
-    return (drop_copies(read_table(spark, folder, "score_events"))
+    return (drop_copies(read_table(spark, folder, "score_events"), ["arrival_ts", "nationality", "score"])
             .where(F.col("nationality").isNotNull() & F.col("score").isNotNull())
             .select("event_id", "arrival_ts", "nationality", "score"))
 
@@ -97,7 +97,7 @@ def nationality_max_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose event time is behind the zero-delay watermark when they arrive: the
     greatest ts_ms of all strictly earlier rows in arrival order."""
-    events = drop_copies(read_table(spark, folder, "score_events")).select("event_id", "ts_ms", "arrival_ts")
+    events = drop_copies(read_table(spark, folder, "score_events"), ["ts_ms", "arrival_ts"])
     rows = running_aggregates(events, [], ARRIVAL_ORDER, time_bucket("arrival_ts", BUCKET_MS),
                               {"watermark_ms": ("max", F.col("ts_ms"))}, inclusive=False)
     return (rows.where(F.col("ts_ms") < F.col("watermark_ms"))

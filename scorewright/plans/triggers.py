@@ -16,7 +16,8 @@ HORIZON_MS = 10_000
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return drop_copies(read_table(spark, folder, "score_events"))
+    return drop_copies(read_table(spark, folder, "score_events"),
+                       ["arrival_ts", "ts_ms", "score", "name", "nationality"])
 
 
 def delta_trigger_firings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "scorewright",
     """Create (or reuse) a session with the job settings; the web UI stays off."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -65,3 +67,25 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s executors.
+
+    Jobs that run pandas functions on executors call this first; it zips the package once
+    per SparkContext and adds it with ``addPyFile`` (a no-op where the package is already
+    installed on the executors, since the installed copy is found first or is identical).
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_scorewright_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="scorewright-pkg-"), "scorewright.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._scorewright_shipped = True

@@ -17,6 +17,7 @@ from scorewright.functions.render import render_player
 from scorewright.operators.aggregates import best_groups
 from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
+from scorewright.session import ship_package
 from scorewright.sinks.text import MIB, records_per_file
 from scorewright.streaming import state as st
 from scorewright.streaming import versioned
@@ -29,6 +30,7 @@ COPY_DELAY = "1 hour"
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, sink=None, path: str | None = None,
            mode: str = "append", name: str | None = None) -> StreamingQuery:
+    ship_package(df.sparkSession)
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
