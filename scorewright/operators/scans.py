@@ -30,6 +30,22 @@ def time_bucket(ts_col: str = "arrival_ts", width_ms: int = 60_000) -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(width_ms * 1000)).cast("bigint")
 
 
+def bucket_width_ms(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket: int = 2_000_000,
+                    min_width_ms: int = 1_000) -> int:
+    """Time-bucket width that puts about ``rows_per_bucket`` rows in a bucket on average.
+
+    Computed from the row count and time span of ``ts_col`` (one aggregate over that
+    column).  The width bounds the largest task of a bucketed scan by ``rows_per_bucket``
+    rows of one key, and the carried table by (keys x buckets) rows.
+    """
+    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(F.unix_micros(ts_col)), F.max(F.unix_micros(ts_col))).first()
+    if not n or lo is None:
+        return min_width_ms
+    span_ms = (hi - lo) // 1000 + 1
+    buckets = max(1, -(-n // rows_per_bucket))
+    return max(min_width_ms, -(-span_ms // buckets))
+
+
 def range_bucket(col: str, width: int) -> Column:
     """Bucket number of an integer column: whole ``width`` ranges."""
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from scorewright.functions.arith import trunc_avg_int
 from scorewright.operators.changelog import changelog_rows
 from scorewright.operators.events import ARRIVAL_ORDER, drop_copies
-from scorewright.operators.scans import previous_value, running_aggregates, time_bucket
+from scorewright.operators.scans import bucket_width_ms, previous_value, running_aggregates, time_bucket
 from scorewright.plans.leaderboards import first_events
 from scorewright.sources.tables import read_table
 
-# Width of the arrival-time buckets that split ordered scans into independent tasks.
-BUCKET_MS = 60_000
+# Rows per arrival-time bucket of the ordered scans (the bound on their largest task).
+ROWS_PER_BUCKET = 2_000_000
+
+
+def arrival_buckets(spark: SparkSession, folder: str):
+    """Arrival-time bucket expression sized from the score events' count and time span."""
+    width = bucket_width_ms(read_table(spark, folder, "score_events"), "arrival_ts", ROWS_PER_BUCKET)
+    return time_bucket("arrival_ts", width)
 
 
 def _named_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +56,7 @@ def running_nationality_totals(spark: SparkSession, folder: str) -> DataFrame:
             .select("event_id", "arrival_ts", F.col("first_nationality").alias("nationality"),
                     F.col("first_score").alias("score"))
             .where(F.col("nationality").isNotNull() & F.col("score").isNotNull()))
-    out = running_aggregates(rows, ["nationality"], ARRIVAL_ORDER, time_bucket("arrival_ts", BUCKET_MS),
+    out = running_aggregates(rows, ["nationality"], ARRIVAL_ORDER, arrival_buckets(spark, folder),
                              {"running_total": ("sum", F.col("score").cast("bigint")),
                               "running_count": ("sum", F.lit(1).cast("bigint"))})
     return out.select("event_id", "nationality", "running_total", "running_count")
@@ -60,7 +66,7 @@ def nationality_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per name, the first event and every event whose nationality differs from the
     name's previous event (null equals null)."""
     events = _named_events(spark, folder)
-    with_prev = previous_value(events, ["name"], ARRIVAL_ORDER, time_bucket("arrival_ts", BUCKET_MS),
+    with_prev = previous_value(events, ["name"], ARRIVAL_ORDER, arrival_buckets(spark, folder),
                                "nationality", out="_prev", has_out="_has_prev")
     kept = with_prev.where(~F.col("_has_prev") | ~F.col("nationality").eqNullSafe(F.col("_prev")))
     return kept.select("event_id", "ts_ms", "name", "score", "nationality", "platform", "match_id",
@@ -76,7 +82,7 @@ def _scored_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
 def nationality_avg_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Changelog of the running truncated average per nationality."""
     rows = running_aggregates(_scored_by_nationality(spark, folder), ["nationality"], ARRIVAL_ORDER,
-                              time_bucket("arrival_ts", BUCKET_MS),
+                              arrival_buckets(spark, folder),
                               {"_s": ("sum", F.col("score").cast("bigint")),
                                "_n": ("sum", F.lit(1).cast("bigint"))})
     new = trunc_avg_int("_s", "_n")
@@ -87,7 +93,7 @@ def nationality_avg_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def nationality_max_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Changelog of the running maximum score per nationality."""
     rows = running_aggregates(_scored_by_nationality(spark, folder), ["nationality"], ARRIVAL_ORDER,
-                              time_bucket("arrival_ts", BUCKET_MS),
+                              arrival_buckets(spark, folder),
                               {"_before": ("max", F.col("score"))}, inclusive=False)
     new = F.greatest(F.col("_before"), F.col("score"))
     return changelog_rows(rows, F.col("_before").isNull(), F.col("_before"), new, ["nationality"],
@@ -98,7 +104,7 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose event time is behind the zero-delay watermark when they arrive: the
     greatest ts_ms of all strictly earlier rows in arrival order."""
     events = drop_copies(read_table(spark, folder, "score_events"), ["ts_ms", "arrival_ts"])
-    rows = running_aggregates(events, [], ARRIVAL_ORDER, time_bucket("arrival_ts", BUCKET_MS),
+    rows = running_aggregates(events, [], ARRIVAL_ORDER, arrival_buckets(spark, folder),
                               {"watermark_ms": ("max", F.col("ts_ms"))}, inclusive=False)
     return (rows.where(F.col("ts_ms") < F.col("watermark_ms"))
             .select("event_id", "ts_ms", "watermark_ms",

@@ -22,9 +22,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder,rows_per_bucket", [("sf0.01", 2_000_000), ("sf0.01", 3_000), ("odd", 5_000)])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_reference_sql(spark, monkeypatch, folder, rows_per_bucket, job, sql):
+    monkeypatch.setattr(sq, "ROWS_PER_BUCKET", rows_per_bucket)
     path = data_dir(folder)
     assert_same_rows(job(spark, path), path, sql)
 
