@@ -32,7 +32,8 @@ def time_bucket(ts_col: str = "arrival_ts", width_ms: int = 60_000) -> Column:
 
 def bucket_width_ms(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket: int = 2_000_000,
                     min_width_ms: int = 1_000) -> int:
-    """Time-bucket width that puts about ``rows_per_bucket`` rows in a bucket on average.
+    """Time-bucket width that puts at most about ``rows_per_bucket`` rows in a bucket on
+    average, with at least four buckets per core so small inputs still spread out.
 
     Computed from the row count and time span of ``ts_col`` (one aggregate over that
     column).  The width bounds the largest task of a bucketed scan by ``rows_per_bucket``
@@ -42,7 +43,7 @@ def bucket_width_ms(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket:
     if not n or lo is None:
         return min_width_ms
     span_ms = (hi - lo) // 1000 + 1
-    buckets = max(1, -(-n // rows_per_bucket))
+    buckets = max(-(-n // rows_per_bucket), 4 * df.sparkSession.sparkContext.defaultParallelism)
     return max(min_width_ms, -(-span_ms // buckets))
 
 

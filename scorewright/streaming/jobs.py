@@ -22,7 +22,7 @@ from scorewright.sinks.text import MIB, records_per_file
 from scorewright.streaming import state as st
 from scorewright.streaming import versioned
 from scorewright.sources.tables import SCHEMAS
-from scorewright.streaming.sources import table_stream
+from scorewright.streaming.sources import table_stream, with_ingest_time
 
 # How long a redelivered copy may trail its original (same arrival_ts) in the stream.
 COPY_DELAY = "1 hour"
@@ -58,9 +58,7 @@ def ingest_stamp(spark: SparkSession, source: str, output: str, checkpoint: str,
                  trigger: dict) -> StreamingQuery:
     """Stamp every row with the processing time of its micro-batch (``ingest_ts``), under a
     zero-delay watermark, and append it to ``output``."""
-    stamped = (table_stream(spark, "score_events", source)
-               .withColumn("ingest_ts", F.current_timestamp())
-               .withWatermark("ingest_ts", "0 seconds"))
+    stamped = with_ingest_time(table_stream(spark, "score_events", source))
     return _start(stamped, checkpoint, trigger, path=output)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewright.sources.tables import SCHEMAS
 
@@ -22,3 +23,15 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
             .option("recursiveFileLookup", "true").text(path)
             .selectExpr("value AS line", "_metadata.file_path AS file_path",
                         "_metadata.file_modification_time AS arrival_ts"))
+
+
+def with_event_time(df: DataFrame, millis_col: str = "ts_ms", out: str = "event_ts",
+                    delay: str = "0 seconds") -> DataFrame:
+    """Event time from an epoch-millisecond column, with a watermark ``delay`` behind the
+    greatest event time seen (zero: event time is assumed never to decrease)."""
+    return df.withColumn(out, F.timestamp_millis(F.col(millis_col))).withWatermark(out, delay)
+
+
+def with_ingest_time(df: DataFrame, out: str = "ingest_ts") -> DataFrame:
+    """Processing time of the micro-batch, under a zero-delay (ascending) watermark."""
+    return df.withColumn(out, F.current_timestamp()).withWatermark(out, "0 seconds")
