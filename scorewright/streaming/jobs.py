@@ -13,10 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scorewright.functions.arith import trunc_avg_int
+from scorewright.operators import cdc
+from scorewright.operators.scans import range_bucket, sequence_numbers
 from scorewright.functions.render import render_player
 from scorewright.operators.aggregates import best_groups
 from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
+from scorewright.plans.capture import export_events
 from scorewright.session import ship_package
 from scorewright.sinks.text import MIB, records_per_file
 from scorewright.streaming import state as st
@@ -189,3 +192,72 @@ def token_assembly(spark: SparkSession, source: str, output: str, checkpoint: st
                                 f"{output}/result", batch_id)
 
     return _start(feeds, checkpoint, trigger, sink=refresh)
+
+
+def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
+                   trigger: dict, databases=("league",), tables=("player",),
+                   retention_ms: int = 3_600_000) -> StreamingQuery:
+    """Export the captured table as ordered JSON lines: the snapshot once (op 'r', by id),
+    then change-feed lines as they land (``trigger`` every 3 s in production).
+
+    Each micro-batch parses its lines, writes malformed ones to quarantine, drops positions
+    already exported (positions seen within ``retention_ms`` of source time are
+    remembered; a re-delivery trails its original by far less), numbers the new events
+    after the last exported ``seq`` in log order and writes them as rows and JSON lines.
+    Outputs and the small state table are keyed by micro-batch id, so a replayed batch
+    rewrites its own files and a restart neither loses nor repeats an event.
+    """
+    if versioned.latest(spark, f"{output}/state") is None:
+        versioned.write_version(export_events(snapshot, None), f"{output}/rows_snapshot", 0)
+        rows = spark.read.parquet(f"{output}/rows_snapshot/version=0")
+        rows.orderBy("seq").select("value").write.mode("overwrite").text(f"{output}/text/snapshot")
+        versioned.write_version(_capture_state(rows.agg(F.max("seq").alias("last_seq"))), f"{output}/state", 0)
+
+    def export(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        version = batch_id + 1
+        parsed = cdc.parse_envelopes(batch).persist()
+        try:
+            parsed.where(~F.col("is_envelope")).select("log_offset", "payload").write.mode("overwrite").parquet(
+                f"{output}/quarantine/batch={batch_id:012d}")
+            events = cdc.captured(cdc.distinct_positions(cdc.flatten(parsed.where("is_envelope"))),
+                                  list(databases), list(tables))
+            state = versioned.latest(s, f"{output}/state", before=version)
+            last_seq = state.agg(F.max("last_seq")).first()[0]
+            seen = state.where(F.col("log_file").isNotNull()).select(*cdc.LOG_POSITION)
+            fresh = events.join(seen, list(cdc.LOG_POSITION), "left_anti")
+            numbered = sequence_numbers(
+                fresh.withColumn("_bucket", F.struct(F.col("log_file"), range_bucket("log_pos", 1 << 24))),
+                list(cdc.LOG_POSITION), F.col("_bucket"))
+            source = F.struct(F.col("db"), F.col("table_name").alias("table"), F.col("log_file").alias("file"),
+                              F.col("log_pos").alias("pos"), F.col("log_row").alias("row"),
+                              F.col("source_ts_ms").alias("ts_ms"))
+            out = numbered.select(
+                (F.col("seq") + F.lit(last_seq + 1)).alias("seq"), "op", cdc.row_key().alias("id"),
+                *cdc.LOG_POSITION, cdc.envelope_json(F.col("before"), F.col("after"), F.col("op"), source).alias("value"),
+                "source_ts_ms")
+            out.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id:012d}")
+            written = s.read.parquet(f"{output}/rows/batch={batch_id:012d}")
+            written.orderBy("seq").select("value").coalesce(1).write.mode("overwrite").text(
+                f"{output}/text/batch={batch_id:012d}")
+            newest = written.agg(F.max("source_ts_ms")).first()[0]
+            horizon = (newest or 0) - retention_ms
+            kept = (state.where(F.col("log_file").isNotNull() & (F.col("source_ts_ms") >= F.lit(horizon)))
+                    .select(*cdc.LOG_POSITION, "source_ts_ms")
+                    .unionByName(written.select(*cdc.LOG_POSITION, "source_ts_ms")))
+            new_last = written.agg(F.max("seq")).first()[0]
+            last = new_last if new_last is not None else last_seq
+            marker = _capture_state(s.createDataFrame([(last,)], "last_seq bigint"))
+            positions = kept.withColumn("last_seq", F.lit(last).cast("bigint")).select(*marker.columns)
+            versioned.write_version(positions.unionByName(marker), f"{output}/state", version)
+        finally:
+            parsed.unpersist()
+
+    return _start(table_stream(spark, "change_log", source), checkpoint, trigger, sink=export)
+
+
+def _capture_state(last_seq: DataFrame) -> DataFrame:
+    """The state marker row: the last exported seq and no position."""
+    return last_seq.select(F.col("last_seq").cast("bigint"), F.lit(None).cast("string").alias("log_file"),
+                           F.lit(None).cast("bigint").alias("log_pos"), F.lit(None).cast("int").alias("log_row"),
+                           F.lit(None).cast("bigint").alias("source_ts_ms"))
