@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.arith import trunc_avg_int
@@ -58,10 +58,10 @@ def group_summary(df: DataFrame, keys: Sequence[str], value: str, member: str,
 def best_groups(avg: DataFrame, value: str = "avg_score") -> DataFrame:
     """Every group whose ``value`` equals the greatest; ties are all kept.
 
-    The greatest value is a one-row aggregate, joined back by equality (a broadcast of
-    one row)."""
-    top = avg.agg(F.max(value).alias("_best"))
-    return avg.join(F.broadcast(top), avg[value] == top["_best"]).drop("_best")
+    ``avg`` is an aggregated table (one row per group), so the greatest value is a window
+    over that small table; the aggregate itself is computed once."""
+    best = F.max(value).over(Window.partitionBy(F.lit(0)))
+    return avg.withColumn("_best", best).where(F.col(value) == F.col("_best")).drop("_best")
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[str], member: str, lg_k: int = 14,

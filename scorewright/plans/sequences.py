@@ -28,8 +28,13 @@ def arrival_buckets(spark: SparkSession, folder: str):
     return time_bucket("arrival_ts", width)
 
 
-def _named_events(spark: SparkSession, folder: str) -> DataFrame:
-    return drop_copies(read_table(spark, folder, "score_events")).where(F.col("name").isNotNull())
+def _named_events(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    events = read_table(spark, folder, "score_events")
+    return drop_copies(events, columns).where(F.col("name").isNotNull())
+
+
+# Columns that replacing rows by their name's first row reads.
+_FIRST_COLUMNS = ["name", "arrival_ts", "ts_ms", "score", "nationality"]
 
 
 def replaced_by_first(events: DataFrame) -> DataFrame:
@@ -45,14 +50,14 @@ def replaced_by_first(events: DataFrame) -> DataFrame:
 
 def running_first_player(spark: SparkSession, folder: str) -> DataFrame:
     """Every event replaced by the first event of its name; the row count is kept."""
-    return (replaced_by_first(_named_events(spark, folder))
+    return (replaced_by_first(_named_events(spark, folder, _FIRST_COLUMNS))
             .select("event_id", "first_event_id", "name",
                     F.col("first_score").alias("score"), F.col("first_nationality").alias("nationality")))
 
 
 def running_nationality_totals(spark: SparkSession, folder: str) -> DataFrame:
     """After each event, the running score total and row count of its (replaced) nationality."""
-    rows = (replaced_by_first(_named_events(spark, folder))
+    rows = (replaced_by_first(_named_events(spark, folder, _FIRST_COLUMNS))
             .select("event_id", "arrival_ts", F.col("first_nationality").alias("nationality"),
                     F.col("first_score").alias("score"))
             .where(F.col("nationality").isNotNull() & F.col("score").isNotNull()))
