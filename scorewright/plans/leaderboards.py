@@ -185,6 +185,15 @@ def approx_median_score(spark: SparkSession, folder: str) -> DataFrame:
     return agg.approx_median(drop_copies(_events(spark, folder), ["nationality", "score"]), ["nationality"], "score")
 
 
+def platform_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform: events, truncated average score, and the top player and score
+    (earliest arrival on ties); rows with a null platform or score are ignored."""
+    events = drop_copies(_events(spark, folder), [*SUMMARY_COLUMNS, "platform"])
+    return (agg.group_summary(events.where(F.col("platform").isNotNull()), ["platform"], "score", "name",
+                              with_count=True)
+            .select("platform", "n_events", "avg_score", "top_name", "top_score"))
+
+
 def rendered_player_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each event as the line 'Name: n, Score: s, Nationality: c'."""
     return (drop_copies(_events(spark, folder), ["name", "score", "nationality"])
@@ -317,6 +326,16 @@ WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM roster r WHERE r.name = e.n
 GROUP BY name
 """
 
+PLATFORM_SUMMARY_SQL = f"""
+WITH e AS (SELECT * FROM {_DISTINCT_EVENTS} WHERE platform IS NOT NULL AND score IS NOT NULL),
+a AS (SELECT platform, count(*) AS n_events, CAST(sum(score) // count(score) AS INTEGER) AS avg_score
+      FROM e GROUP BY platform),
+t AS (SELECT platform, name AS top_name, score AS top_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform ORDER BY score DESC, arrival_ts, event_id) AS rk FROM e)
+  WHERE rk = 1)
+SELECT a.platform, a.n_events, a.avg_score, t.top_name, t.top_score FROM a JOIN t USING (platform)
+"""
+
 RENDERED_PLAYER_LINES_SQL = f"""
 SELECT event_id, 'Name: ' || coalesce(name, 'null') || ', Score: ' || coalesce(CAST(score AS VARCHAR), 'null')
        || ', Nationality: ' || coalesce(nationality, 'null') AS value

@@ -155,6 +155,21 @@ def monitor_top_scores(spark: SparkSession, source: str, output: str, checkpoint
                   sink=_rolling_lines_sink(output, "fire_event_id"))
 
 
+def keyed_trailing_top(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict,
+                       keys: tuple[str, ...] = ("nationality",), threshold: int = 10, horizon: int = 10_000,
+                       max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """The trailing top score with its trigger and window kept separately per key (one
+    state per nationality by default), appended to ``output`` as (fire_event_id, winner's
+    event_id, name, score, nationality, ts_ms).  State is spread over the keys, so the job
+    scales with their number."""
+    events = _monitor_input(spark, source, max_files_per_trigger).where(F.col("score").isNotNull())
+    for k in keys:
+        events = events.where(F.col(k).isNotNull())
+    fired = events.groupBy(*keys).applyInPandasWithState(
+        st.trailing_top(threshold, horizon), st.TOP_OUTPUT, st.TOP_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(fired, checkpoint, trigger, path=output)
+
+
 MONITOR_COLUMNS = ["event_id", "ts_ms", "name", "score", "nationality", "arrival_ts"]
 
 

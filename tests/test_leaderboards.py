@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorewright.plans import leaderboards as lb
 from tests.conftest import assert_same_rows, data_dir
@@ -27,6 +28,7 @@ CASES = [
     (lb.player_activity, lb.PLAYER_ACTIVITY_SQL),
     (lb.unrostered_names, lb.UNROSTERED_NAMES_SQL),
     (lb.rendered_player_lines, lb.RENDERED_PLAYER_LINES_SQL),
+    (lb.platform_summary, lb.PLATFORM_SUMMARY_SQL),
 ]
 
 
@@ -35,3 +37,26 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), path, sql)
+
+
+def test_approximate_jobs_within_bounds(spark):
+    import math
+
+    path = data_dir("sf0.1")
+    exact = {r.nationality: r.n for r in spark.read.parquet(f"{path}/score_events.parquet")
+             .where("name IS NOT NULL AND nationality IS NOT NULL").groupBy("nationality")
+             .agg(F.count_distinct("name").alias("n")).collect()}
+    for r in lb.approx_players_per_nationality(spark, path).collect():
+        n = exact[r.nationality]
+        assert (r.players == n) if n < 100 else abs(r.players - n) <= 0.05 * n
+    events = spark.read.parquet(f"{path}/score_events.parquet").dropDuplicates(["event_id"]).where(
+        "nationality IS NOT NULL AND score IS NOT NULL")
+    scores = {}
+    for r in events.groupBy("nationality").agg(F.sort_array(F.collect_list("score")).alias("s")).collect():
+        scores[r.nationality] = r.s
+    for r in lb.approx_median_score(spark, path).collect():
+        s = scores[r.nationality]
+        assert r.n_scores == len(s)
+        target = math.ceil(len(s) / 2)
+        ranks = [i + 1 for i, v in enumerate(s) if v == r.median_score]
+        assert any(abs(k - target) <= 0.01 * len(s) for k in ranks)
