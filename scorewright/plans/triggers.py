@@ -11,7 +11,7 @@ from scorewright.operators.scans import bucket_width_ms
 from scorewright.operators.sequential import delta_trigger, trailing_top
 from scorewright.sources.tables import read_table
 
-# Rows per arrival-time bucket of the segmenting scans.
+# Rows per bucket of the running-maximum scan, the trigger replay and the winner sweep.
 ROWS_PER_BUCKET = 2_000_000
 # Trigger threshold and window horizon, both in milliseconds of event time.
 THRESHOLD_MS = 10
@@ -29,21 +29,22 @@ def _width(spark: SparkSession, folder: str) -> int:
 
 def delta_trigger_firings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at which a 10 ms delta trigger on event time fires, over all events."""
-    return delta_trigger(_events(spark, folder), "ts_ms", THRESHOLD_MS,
-                         bucket_ms=_width(spark, folder)).select("event_id", "ts_ms", "anchor_ts_ms")
+    return delta_trigger(_events(spark, folder), "ts_ms", THRESHOLD_MS, bucket_ms=_width(spark, folder),
+                         rows_per_bucket=ROWS_PER_BUCKET).select("event_id", "ts_ms", "anchor_ts_ms")
 
 
 def trailing_top_score(spark: SparkSession, folder: str) -> DataFrame:
     """At each firing, the top-scoring event of the trailing 10 s, over one global window."""
     scored = _events(spark, folder).where(F.col("score").isNotNull())
-    return trailing_top(scored, threshold=THRESHOLD_MS, horizon=HORIZON_MS, bucket_ms=_width(spark, folder))
+    return trailing_top(scored, threshold=THRESHOLD_MS, horizon=HORIZON_MS, bucket_ms=_width(spark, folder),
+                        rows_per_bucket=ROWS_PER_BUCKET)
 
 
 def nationality_trailing_top_score(spark: SparkSession, folder: str) -> DataFrame:
     """The trailing top score with its trigger and window run separately per nationality."""
     scored = _events(spark, folder).where(F.col("score").isNotNull() & F.col("nationality").isNotNull())
     return trailing_top(scored, threshold=THRESHOLD_MS, horizon=HORIZON_MS, keys=["nationality"],
-                        bucket_ms=_width(spark, folder)).select(
+                        bucket_ms=_width(spark, folder), rows_per_bucket=ROWS_PER_BUCKET).select(
         "fire_event_id", "event_id", "name", "score", "nationality", "ts_ms")
 
 

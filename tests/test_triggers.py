@@ -63,17 +63,31 @@ def test_worked_example(spark):
     assert fired == [(2, 0), (4, 11), (5, 5000)]
 
 
+# (gap choices, late share): sparse rows with long gaps, dense rows where no gap exceeds
+# the warm-up, so buckets must guess their entry anchor and be checked, and a strictly
+# periodic stream where chains started at different anchors never meet, so wrong guesses
+# must be replayed again.
+SHAPES = [([0, 1, 3, 8, 12, 40, 2_000, 11_000], 0.1), ([0, 1, 2, 3, 4, 5, 6, 7], 0.05), ([3, 4, 5, 6, 7], 0.0),
+          ([7], 0.0)]
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_rows_match_model(spark, seed):
+@pytest.mark.parametrize("shape", range(len(SHAPES)))
+def test_random_rows_match_model(spark, seed, shape):
+    gaps, late_share = SHAPES[shape]
     rnd = random.Random(seed)
     rows, ts = [], 1_000_000
-    for eid in range(400):
-        ts += rnd.choice([0, 1, 3, 8, 12, 40, 2_000, 11_000])
-        late = rnd.random() < 0.1
+    for eid in range(1500):
+        ts += rnd.choice(gaps)
+        late = rnd.random() < late_share
         rows.append((eid, ts - (rnd.randint(1, 15_000) if late else 0), rnd.randint(0, 20)))
     df = _frame(spark, rows)
     firings, winners = model(rows, 10, 10_000)
-    got_f = sorted((r.event_id, r.ts_ms, r.anchor_ts_ms) for r in delta_trigger(df, "ts_ms", 10).collect())
-    assert got_f == sorted(firings)
-    got_w = sorted((r.fire_event_id, r.event_id) for r in trailing_top(df, threshold=10, horizon=10_000).collect())
-    assert got_w == sorted(winners)
+    for rows_per_bucket in (50, 1_000_000):
+        got_f = sorted((r.event_id, r.ts_ms, r.anchor_ts_ms) for r in
+                       delta_trigger(df, "ts_ms", 10, bucket_ms=2_000, rows_per_bucket=rows_per_bucket).collect())
+        assert got_f == sorted(firings)
+        got_w = sorted((r.fire_event_id, r.event_id) for r in
+                       trailing_top(df, threshold=10, horizon=10_000, bucket_ms=2_000,
+                                    rows_per_bucket=rows_per_bucket).collect())
+        assert got_w == sorted(winners)
