@@ -148,9 +148,10 @@ def match_top_player(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_nationality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC event day and nationality: events, truncated average, top player and score."""
+    """Per UTC event day and nationality: events, truncated average, top player and score.
+    The day is whole UTC days since the epoch, whatever the session time zone."""
     events = drop_copies(_events(spark, folder), [*SUMMARY_COLUMNS, "ts_ms"]).withColumn(
-        "day", F.to_date(F.timestamp_millis(F.col("ts_ms"))))
+        "day", F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(86_400_000)).cast("int")))
     return (agg.group_summary(events, ["day", "nationality"], "score", "name", with_count=True)
             .select("day", "nationality", "n_events", "avg_score", "top_name", "top_score"))
 

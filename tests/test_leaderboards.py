@@ -60,3 +60,16 @@ def test_approximate_jobs_within_bounds(spark):
         target = math.ceil(len(s) / 2)
         ranks = [i + 1 for i, v in enumerate(s) if v == r.median_score]
         assert any(abs(k - target) <= 0.01 * len(s) for k in ranks)
+
+
+def test_days_do_not_follow_session_time_zone(spark):
+    path = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = lb.daily_nationality_summary(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    from tests.conftest import duckdb_rows, normalise, sort_key
+    _, want = duckdb_rows(path, lb.DAILY_NATIONALITY_SUMMARY_SQL)
+    got = sorted([tuple(normalise(v) for v in r) for r in rows], key=sort_key)
+    assert got == sorted([tuple(normalise(v) for v in r) for r in want], key=sort_key)
