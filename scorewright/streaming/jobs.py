@@ -17,6 +17,7 @@ from scorewright.operators import cdc
 from scorewright.operators.scans import range_bucket, sequence_numbers
 from scorewright.functions.render import render_player
 from scorewright.operators.aggregates import best_groups
+from scorewright.operators.tokens import numbered_tokens
 from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
 from scorewright.plans.capture import export_events
@@ -170,6 +171,21 @@ def keyed_trailing_top(spark: SparkSession, source: str, output: str, checkpoint
     return _start(fired, checkpoint, trigger, path=output)
 
 
+def pair_tokens(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Pair name and score tokens by (batch_id, pos) as token files land: each waiting token
+    is consumed by its first match from the other feed; pairs are appended to ``output``.
+    The waiting token of each key is the only state."""
+    feeds = table_stream(spark, "token_feeds", source).where(F.col("feed").isin("names", "scores"))
+    names = numbered_tokens(feeds.where(F.col("feed") == "names"), strip=True)
+    scores = numbered_tokens(feeds.where(F.col("feed") == "scores"))
+    tokens = (names.unionByName(scores)
+              .withColumn("_side_rank", F.when(F.col("feed") == "names", 0).otherwise(1))
+              .select("batch_id", "pos", "feed", "token", "arrival_ts", "_side_rank", "file_path"))
+    pairs = tokens.groupBy("batch_id", "pos").applyInPandasWithState(
+        st.pair_once, st.PAIR_OUTPUT, st.PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(pairs, checkpoint, trigger, path=output)
+
+
 MONITOR_COLUMNS = ["event_id", "ts_ms", "name", "score", "nationality", "arrival_ts"]
 
 

@@ -104,3 +104,31 @@ def test_trailing_top_stream_equals_batch(spark, keyed):
         return
     cols = ["fire_event_id", "event_id"]
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_pair_tokens_stream_equals_batch(spark):
+    from scorewright.operators.tokens import numbered_tokens, pair_once
+    from scorewright.sources.tables import TOKEN_FEEDS_SCHEMA
+
+    rnd = random.Random(11)
+    base = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    rows = []
+    # invented token files: re-deliveries, feeds out of order, unequal lengths, quoted names
+    for i in range(120):
+        batch = 500 + i // 3
+        feed = rnd.choice(["names", "scores", "names", "scores", "nationality"])
+        n = rnd.randint(1, 5)
+        line = (f'"{" ".join(rnd.choice(["Alex", "Peter", "Max"]) for _ in range(n))}"' if feed == "names"
+                else " ".join(str(rnd.randint(0, 9)) for _ in range(n)))
+        rows.append((batch, feed, f"landing/batch-{batch}/{feed}.txt", line, base + datetime.timedelta(seconds=i)))
+    feeds = spark.createDataFrame(rows, TOKEN_FEEDS_SCHEMA)
+    out = land_and_run(spark, feeds, lambda src, out, ck: [jobs.pair_tokens(spark, src, out, ck, DRAIN)])
+    both = feeds.where(F.col("feed").isin("names", "scores"))
+    tokens = (numbered_tokens(both.where("feed = 'names'"), strip=True)
+              .unionByName(numbered_tokens(both.where("feed = 'scores'")))
+              .withColumn("_side_rank", F.when(F.col("feed") == "names", 0).otherwise(1)))
+    want = pair_once(tokens.select("batch_id", "pos", "feed", "token", "arrival_ts", "_side_rank", "file_path"),
+                     ["batch_id", "pos"], "feed", ["arrival_ts", "_side_rank", "file_path", "token"], "names")
+    got = rows_of(spark.read.parquet(out), ["batch_id", "pos", "name", "score_token"])
+    assert got == rows_of(want, ["batch_id", "pos", "l_token", "r_token"])
+    assert len(got) > 10
