@@ -171,6 +171,19 @@ def keyed_trailing_top(spark: SparkSession, source: str, output: str, checkpoint
     return _start(fired, checkpoint, trigger, path=output)
 
 
+def nationality_avg_changelog(spark: SparkSession, source: str, output: str, checkpoint: str,
+                              trigger: dict) -> StreamingQuery:
+    """Append the changelog of the running truncated average per nationality as events
+    arrive: '+I' for a new nationality, '-U'/'+U' when its average changes.  The state per
+    nationality is its running sum and count."""
+    events = (table_stream(spark, "score_events", source)
+              .where(F.col("nationality").isNotNull() & F.col("score").isNotNull())
+              .select("nationality", "event_id", "score", "arrival_ts"))
+    changes = events.groupBy("nationality").applyInPandasWithState(
+        st.avg_changelog, st.AVG_CHANGELOG_OUTPUT, st.AVG_CHANGELOG_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(changes, checkpoint, trigger, path=output)
+
+
 def pair_tokens(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Pair name and score tokens by (batch_id, pos) as token files land: each waiting token
     is consumed by its first match from the other feed; pairs are appended to ``output``.

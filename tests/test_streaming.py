@@ -132,3 +132,20 @@ def test_pair_tokens_stream_equals_batch(spark):
     got = rows_of(spark.read.parquet(out), ["batch_id", "pos", "name", "score_token"])
     assert got == rows_of(want, ["batch_id", "pos", "l_token", "r_token"])
     assert len(got) > 10
+
+
+def test_avg_changelog_stream_equals_batch(spark):
+    from scorewright.functions.arith import trunc_avg_int
+    from scorewright.operators.changelog import changelog_rows
+    from scorewright.operators.scans import running_aggregates, time_bucket
+
+    events = made_up_events(spark)
+    out = land_and_run(spark, events, lambda src, out, ck: [
+        jobs.nationality_avg_changelog(spark, src, out, ck, DRAIN)])
+    scored = drop_copies(events).where("nationality IS NOT NULL AND score IS NOT NULL")
+    rows = running_aggregates(scored, ["nationality"], ARRIVAL_ORDER, time_bucket("arrival_ts", 1_000),
+                              {"_s": ("sum", F.col("score").cast("bigint")), "_n": ("sum", F.lit(1).cast("bigint"))})
+    want = changelog_rows(rows, F.col("_n") == 1, trunc_avg_int(F.col("_s") - F.col("score"), F.col("_n") - 1),
+                          trunc_avg_int("_s", "_n"), ["nationality"], "avg_score")
+    cols = ["event_id", "op", "nationality", "avg_score"]
+    assert rows_of(spark.read.parquet(out), cols) == rows_of(want, cols)
