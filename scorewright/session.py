@@ -60,15 +60,6 @@ def work_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s executors.
 

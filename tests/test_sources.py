@@ -3,9 +3,6 @@ tuple rendering, event-time watermarks."""
 
 from __future__ import annotations
 
-import datetime
-import os
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -149,3 +149,41 @@ def test_avg_changelog_stream_equals_batch(spark):
                           trunc_avg_int("_s", "_n"), ["nationality"], "avg_score")
     cols = ["event_id", "op", "nationality", "avg_score"]
     assert rows_of(spark.read.parquet(out), cols) == rows_of(want, cols)
+
+
+def test_text_stream_and_event_time(spark, tmp_path):
+    from scorewright.streaming.sources import text_stream, with_event_time
+
+    landing = tmp_path / "landing"
+    for i in range(3):
+        folder = landing / f"batch-{i}"
+        folder.mkdir(parents=True)
+        (folder / "names.txt").write_text(f"a{i} b{i}\nc{i}\n", encoding="utf-8")
+    lines = text_stream(spark, str(landing))
+    q = lines.writeStream.format("memory").queryName("landed_lines").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted(r.line for r in spark.table("landed_lines").collect())
+    assert got == sorted([f"a{i} b{i}" for i in range(3)] + [f"c{i}" for i in range(3)])
+    (tmp_path / "events").mkdir()
+    events = spark.readStream.schema(SCORE_EVENTS_SCHEMA).parquet(str(tmp_path / "events"))
+    stamped = with_event_time(events)
+    assert stamped.isStreaming and "EventTimeWatermark" in stamped._jdf.queryExecution().logical().toString()
+
+
+def test_synthetic_score_stream(spark):
+    import time
+
+    from scorewright.plans.refresh import synthetic_score_stream, synthetic_scores_from
+
+    # a made-up three-player roster
+    roster = spark.createDataFrame([("Alex", "USA"), ("Peter", "Germany"), ("john", "Greece")],
+                                   "name string, nationality string")
+    stream = synthetic_score_stream(spark, roster, rows_per_second=20)
+    q = stream.writeStream.format("memory").queryName("synthetic_live").start()
+    time.sleep(4)
+    q.stop()
+    rows = spark.table("synthetic_live").collect()
+    assert rows and all((r.name, r.nationality) in {("Alex", "USA"), ("Peter", "Germany"), ("john", "Greece")}
+                        and 1 <= r.score <= 100 for r in rows)
+    batch = {r.seq: (r.name, r.score) for r in synthetic_scores_from(roster, n=50).collect()}
+    assert all(batch[r.seq] == (r.name, r.score) for r in rows if r.seq in batch)
