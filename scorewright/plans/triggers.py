@@ -18,9 +18,9 @@ THRESHOLD_MS = 10
 HORIZON_MS = 10_000
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return drop_copies(read_table(spark, folder, "score_events"),
-                       ["arrival_ts", "ts_ms", "score", "name", "nationality"])
+def _events(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("arrival_ts", "ts_ms", "score", "name",
+                                                                        "nationality")) -> DataFrame:
+    return drop_copies(read_table(spark, folder, "score_events"), list(columns))
 
 
 def _width(spark: SparkSession, folder: str) -> int:
@@ -29,7 +29,7 @@ def _width(spark: SparkSession, folder: str) -> int:
 
 def delta_trigger_firings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at which a 10 ms delta trigger on event time fires, over all events."""
-    return delta_trigger(_events(spark, folder), "ts_ms", THRESHOLD_MS, bucket_ms=_width(spark, folder),
+    return delta_trigger(_events(spark, folder, ("arrival_ts", "ts_ms")), "ts_ms", THRESHOLD_MS, bucket_ms=_width(spark, folder),
                          rows_per_bucket=ROWS_PER_BUCKET).select("event_id", "ts_ms", "anchor_ts_ms")
 
 
