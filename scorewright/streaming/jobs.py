@@ -135,6 +135,16 @@ def _rolling_lines_sink(output: str, key: str):
     return write
 
 
+def rolling_event_lines(spark: SparkSession, source: str, output: str, checkpoint: str,
+                        trigger: dict) -> StreamingQuery:
+    """Render each event once ('Name: n, Score: s, Nationality: c') into rolling text files
+    under ``<output>/text``: every micro-batch (every 10 s with a processing-time trigger)
+    starts new files and no file passes 1 MiB."""
+    events = distinct_stream(table_stream(spark, "score_events", source))
+    return _start(events.select("event_id", "name", "score", "nationality"), checkpoint, trigger,
+                  sink=_rolling_lines_sink(output, "event_id"))
+
+
 def monitor_changes(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict,
                     max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Per name, the first event and every change of nationality, as rolling text lines."""
