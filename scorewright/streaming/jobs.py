@@ -315,3 +315,51 @@ def _capture_state(last_seq: DataFrame) -> DataFrame:
     return last_seq.select(F.col("last_seq").cast("bigint"), F.lit(None).cast("string").alias("log_file"),
                            F.lit(None).cast("bigint").alias("log_pos"), F.lit(None).cast("int").alias("log_row"),
                            F.lit(None).cast("bigint").alias("source_ts_ms"))
+
+
+def merge_change_feed(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
+                      trigger: dict, databases=("league",), tables=("player",)) -> StreamingQuery:
+    """Keep the current captured table by merging change-feed lines into the snapshot as
+    they land: inserts and updates set the row of after.id, deletes remove before.id.
+
+    Each row remembers the log position of the change that set it (deleted rows stay as
+    tombstones), and a change applies only when its position is later, so a re-delivered
+    or replayed change is never applied twice and never undoes a later one.  Version n of
+    ``<output>/table`` is written by micro-batch n; ``current_table`` reads the result.
+    """
+    table_root = f"{output}/table"
+    position = F.struct(F.col("log_file"), F.col("log_pos"), F.col("log_row"))
+    if versioned.latest(spark, table_root) is None:
+        first = snapshot.select("id", "name", "score", "nationality", F.lit(False).alias("deleted"),
+                                F.lit(None).cast("struct<log_file:string,log_pos:bigint,log_row:int>").alias("position"))
+        versioned.write_version(first, table_root, 0)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        version = batch_id + 1
+        events = cdc.captured(cdc.distinct_positions(cdc.flatten(cdc.parse_envelopes(batch).where("is_envelope"))),
+                              list(databases), list(tables)).where(F.col("op").isin("c", "u", "d"))
+        image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+        last = (events.select(cdc.row_key().alias("id"), position.alias("position"), "op",
+                              image["name"].alias("name"), image["score"].alias("score"),
+                              image["nationality"].alias("nationality"))
+                .where(F.col("id").isNotNull())
+                .groupBy("id").agg(F.max(F.struct("position", "op", "name", "score", "nationality")).alias("_c"))
+                .select("id", "_c.*"))
+        current = versioned.latest(s, table_root, before=version)
+        joined = current.alias("t").join(last.alias("c"), "id", "full_outer")
+        newer = F.col("c.position").isNotNull() & (F.col("t.position").isNull() | (F.col("c.position") > F.col("t.position")))
+        merged = joined.select(
+            "id",
+            *[F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in ("name", "score", "nationality")],
+            F.when(newer, F.col("c.op") == "d").otherwise(F.col("t.deleted")).alias("deleted"),
+            F.when(newer, F.col("c.position")).otherwise(F.col("t.position")).alias("position"))
+        versioned.write_version(merged, table_root, version)
+
+    return _start(table_stream(spark, "change_log", source), checkpoint, trigger, sink=merge)
+
+
+def current_table(spark: SparkSession, output: str) -> DataFrame:
+    """The merged table of ``merge_change_feed``: rows present now, as last set."""
+    return (versioned.latest(spark, f"{output}/table").where(~F.col("deleted"))
+            .select("id", "name", "score", "nationality"))

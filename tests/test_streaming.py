@@ -187,3 +187,32 @@ def test_synthetic_score_stream(spark):
                         and 1 <= r.score <= 100 for r in rows)
     batch = {r.seq: (r.name, r.score) for r in synthetic_scores_from(roster, n=50).collect()}
     assert all(batch[r.seq] == (r.name, r.score) for r in rows if r.seq in batch)
+
+
+def test_merge_change_feed_applies_each_change_once(spark):
+    from scorewright.sources.tables import CHANGE_LOG_SCHEMA
+
+    def line(op, before, after, pos):
+        def img(r):
+            return "null" if r is None else '{"id":%d,"name":"%s","score":%d,"nationality":"%s"}' % r
+
+        return ('{"before":%s,"after":%s,"source":{"db":"league","table":"player","file":"f1","pos":%d,'
+                '"row":0,"ts_ms":%d},"op":"%s","ts_ms":1}' % (img(before), img(after), pos, 1000 + pos, op))
+
+    # made-up change feed: an update, a re-delivery of it after a later update, a delete,
+    # a truncated line and an insert
+    a0, a1, a2 = (1, "Alex", 7, "Austria"), (1, "Alex", 9, "Austria"), (1, "Alex", 11, "Austria")
+    rows = [(0, line("u", a0, a1, 100)), (1, line("u", a1, a2, 200)), (2, line("u", a0, a1, 100)),
+            (3, line("d", (2, "Peter", 2, "US"), None, 300)), (4, '{"before":null,"after":{"id":3'),
+            (5, line("c", None, (4, "Max", 4, "Spain"), 400))]
+    log = spark.createDataFrame(rows, CHANGE_LOG_SCHEMA)
+    snapshot = spark.createDataFrame([(1, "Alex", 7, "Austria"), (2, "Peter", 2, "US")],
+                                     "id long, name string, score int, nationality string")
+    run = work_folder(spark, "merge-test", fresh=True)
+    for k, part in enumerate([log.where("log_offset < 2"), log.where("log_offset >= 2")]):
+        part.coalesce(1).write.parquet(f"{run}/landing/chunk-{k}")
+        q = jobs.merge_change_feed(spark, snapshot, f"{run}/landing", f"{run}/out", f"{run}/checkpoint", DRAIN)
+        q.awaitTermination()
+        q.stop()
+    got = rows_of(jobs.current_table(spark, f"{run}/out"), ["id", "name", "score", "nationality"])
+    assert got == [(1, "Alex", 11, "Austria"), (4, "Max", 4, "Spain")]
