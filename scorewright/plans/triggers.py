@@ -29,8 +29,10 @@ def _width(spark: SparkSession, folder: str) -> int:
 
 def delta_trigger_firings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at which a 10 ms delta trigger on event time fires, over all events."""
-    return delta_trigger(_events(spark, folder, ("arrival_ts", "ts_ms")), "ts_ms", THRESHOLD_MS, bucket_ms=_width(spark, folder),
-                         rows_per_bucket=ROWS_PER_BUCKET).select("event_id", "ts_ms", "anchor_ts_ms")
+    events = _events(spark, folder, ("arrival_ts", "ts_ms"))
+    fired = delta_trigger(events, "ts_ms", THRESHOLD_MS, bucket_ms=_width(spark, folder),
+                          rows_per_bucket=ROWS_PER_BUCKET)
+    return fired.select("event_id", "ts_ms", "anchor_ts_ms")
 
 
 def trailing_top_score(spark: SparkSession, folder: str) -> DataFrame:

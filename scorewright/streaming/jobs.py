@@ -28,6 +28,9 @@ from scorewright.streaming import versioned
 from scorewright.sources.tables import SCHEMAS
 from scorewright.streaming.sources import table_stream, with_ingest_time
 
+# Production cadences: text files roll every 10 s; the change capture saves progress every 3 s.
+ROLLING_TRIGGER = {"processingTime": "10 seconds"}
+CAPTURE_TRIGGER = {"processingTime": "3 seconds"}
 # How long a redelivered copy may trail its original (same arrival_ts) in the stream.
 COPY_DELAY = "1 hour"
 
@@ -136,7 +139,7 @@ def _rolling_lines_sink(output: str, key: str):
 
 
 def rolling_event_lines(spark: SparkSession, source: str, output: str, checkpoint: str,
-                        trigger: dict) -> StreamingQuery:
+                        trigger: dict = ROLLING_TRIGGER) -> StreamingQuery:
     """Render each event once ('Name: n, Score: s, Nationality: c') into rolling text files
     under ``<output>/text``: every micro-batch (every 10 s with a processing-time trigger)
     starts new files and no file passes 1 MiB."""
@@ -145,7 +148,7 @@ def rolling_event_lines(spark: SparkSession, source: str, output: str, checkpoin
                   sink=_rolling_lines_sink(output, "event_id"))
 
 
-def monitor_changes(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict,
+def monitor_changes(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict = ROLLING_TRIGGER,
                     max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Per name, the first event and every change of nationality, as rolling text lines."""
     events = _monitor_input(spark, source, max_files_per_trigger).where(F.col("name").isNotNull())
@@ -154,7 +157,7 @@ def monitor_changes(spark: SparkSession, source: str, output: str, checkpoint: s
     return _start(changes, checkpoint, trigger, sink=_rolling_lines_sink(output, "event_id"))
 
 
-def monitor_top_scores(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict,
+def monitor_top_scores(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict = ROLLING_TRIGGER,
                        threshold: int = 10, horizon: int = 10_000,
                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """At each delta-trigger firing, the top-scoring event of the trailing window as a
@@ -249,7 +252,7 @@ def token_assembly(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
-                   trigger: dict, databases=("league",), tables=("player",),
+                   trigger: dict = CAPTURE_TRIGGER, databases=("league",), tables=("player",),
                    retention_ms: int = 3_600_000) -> StreamingQuery:
     """Export the captured table as ordered JSON lines: the snapshot once (op 'r', by id),
     then change-feed lines as they land (``trigger`` every 3 s in production).
@@ -318,7 +321,7 @@ def _capture_state(last_seq: DataFrame) -> DataFrame:
 
 
 def merge_change_feed(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
-                      trigger: dict, databases=("league",), tables=("player",)) -> StreamingQuery:
+                      trigger: dict = CAPTURE_TRIGGER, databases=("league",), tables=("player",)) -> StreamingQuery:
     """Keep the current captured table by merging change-feed lines into the snapshot as
     they land: inserts and updates set the row of after.id, deletes remove before.id.
 
@@ -348,10 +351,12 @@ def merge_change_feed(spark: SparkSession, snapshot: DataFrame, source: str, out
                 .select("id", "_c.*"))
         current = versioned.latest(s, table_root, before=version)
         joined = current.alias("t").join(last.alias("c"), "id", "full_outer")
-        newer = F.col("c.position").isNotNull() & (F.col("t.position").isNull() | (F.col("c.position") > F.col("t.position")))
+        later = F.col("t.position").isNull() | (F.col("c.position") > F.col("t.position"))
+        newer = F.col("c.position").isNotNull() & later
         merged = joined.select(
             "id",
-            *[F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in ("name", "score", "nationality")],
+            *[F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+              for c in ("name", "score", "nationality")],
             F.when(newer, F.col("c.op") == "d").otherwise(F.col("t.deleted")).alias("deleted"),
             F.when(newer, F.col("c.position")).otherwise(F.col("t.position")).alias("position"))
         versioned.write_version(merged, table_root, version)
