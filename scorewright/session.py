@@ -63,9 +63,9 @@ def work_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s executors.
 
-    Jobs that run pandas functions on executors call this first; it zips the package once
-    per SparkContext and adds it with ``addPyFile`` (a no-op where the package is already
-    installed on the executors, since the installed copy is found first or is identical).
+    Jobs that run pandas functions on executors call this before they create those
+    functions (a Python function carries the files added up to its creation); it zips the
+    package once per SparkContext and adds it with ``addPyFile``.
     """
     sc = spark.sparkContext
     if getattr(sc, "_scorewright_shipped", False):

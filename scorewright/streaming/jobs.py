@@ -37,7 +37,6 @@ COPY_DELAY = "1 hour"
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, sink=None, path: str | None = None,
            mode: str = "append", name: str | None = None) -> StreamingQuery:
-    ship_package(df.sparkSession)
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
@@ -216,6 +215,7 @@ MONITOR_COLUMNS = ["event_id", "ts_ms", "name", "score", "nationality", "arrival
 
 
 def _monitor_input(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS["score_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

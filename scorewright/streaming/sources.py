@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.session import ship_package
 from scorewright.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, table: str, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files of ``table`` landing below ``path``, read in landing order with the
     table's declared schema, ``max_files_per_trigger`` files per micro-batch."""
+    ship_package(spark)
     return (spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("recursiveFileLookup", "true")
@@ -19,6 +21,7 @@ def table_stream(spark: SparkSession, table: str, path: str, max_files_per_trigg
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Text files landing below ``path`` as lines, with each line's file path."""
+    ship_package(spark)
     return (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
             .option("recursiveFileLookup", "true").text(path)
             .selectExpr("value AS line", "_metadata.file_path AS file_path",
