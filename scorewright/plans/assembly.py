@@ -165,7 +165,7 @@ _STRICT_INT = ("CASE WHEN regexp_full_match(" + _ASCII + ", '[+-]?[0-9]+') AND T
                + " AS HUGEINT) BETWEEN -2147483648 AND 2147483647 THEN CAST(" + _ASCII + " AS INTEGER) END")
 
 FEED_LATEST_FILES_SQL = """
-SELECT batch_id, feed, file_path, line, arrival_ts, n_deliveries FROM (
+SELECT batch_id, feed, file_path, line, timezone('UTC', arrival_ts) AS arrival_ts, n_deliveries FROM (
   SELECT *, row_number() OVER (PARTITION BY batch_id, feed
                                ORDER BY arrival_ts DESC, file_path DESC, line DESC) AS rn,
          count(*) OVER (PARTITION BY batch_id, feed) AS n_deliveries

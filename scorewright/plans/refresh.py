@@ -139,7 +139,8 @@ def synthetic_score_stream(spark: SparkSession, roster: DataFrame, rows_per_seco
 
 # Reference SQL (DuckDB) of the refresh result and of the ingest.
 SCORE_EVENTS_INGEST_SQL = """
-SELECT DISTINCT event_id, ts_ms, name, score, nationality, platform, match_id, arrival_ts
+SELECT DISTINCT event_id, ts_ms, name, score, nationality, platform, match_id,
+       timezone('UTC', arrival_ts) AS arrival_ts
 FROM score_events WHERE name IS NOT NULL AND score IS NOT NULL
 """
 

@@ -141,8 +141,8 @@ NATIONALITY_CHANGES_SQL = """
 WITH e AS (SELECT DISTINCT * FROM score_events WHERE name IS NOT NULL),
 p AS (SELECT *, lag(nationality) OVER w AS prev, row_number() OVER w AS rn FROM e
       WINDOW w AS (PARTITION BY name ORDER BY arrival_ts, event_id))
-SELECT event_id, ts_ms, name, score, nationality, platform, match_id, arrival_ts FROM p
-WHERE rn = 1 OR nationality IS DISTINCT FROM prev
+SELECT event_id, ts_ms, name, score, nationality, platform, match_id, timezone('UTC', arrival_ts) AS arrival_ts
+FROM p WHERE rn = 1 OR nationality IS DISTINCT FROM prev
 """
 
 _RUNNING_BY_NATIONALITY = """
