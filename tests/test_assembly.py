@@ -88,3 +88,27 @@ def test_pair_once_small_case(spark):
     got = sorted((r.batch_id, r.l_token, r.r_token) for r in
                  pair_once(df, ["batch_id", "pos"], "feed", ["arrival_ts", "_side_rank"], "names").collect())
     assert got == [(0, "b", "1"), (0, "c", "2")]
+
+
+def test_pair_once_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from scorewright.operators.tokens import pair_once
+
+    base = datetime.datetime(2026, 3, 2)
+    events = st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["names", "scores"])), min_size=1, max_size=40)
+
+    @settings(max_examples=12, deadline=None)
+    @given(events)
+    def check(seq):
+        rows = [(k, 0, side, f"t{i}", base + datetime.timedelta(seconds=i), 0 if side == "names" else 1, "f")
+                for i, (k, side) in enumerate(seq)]
+        df = spark.createDataFrame(rows, "batch_id long, pos int, feed string, token string, arrival_ts timestamp, "
+                                         "_side_rank int, file_path string")
+        got = sorted((r.batch_id, r.l_token, r.r_token) for r in
+                     pair_once(df, ["batch_id", "pos"], "feed", ["arrival_ts", "_side_rank"], "names").collect())
+        want = pair_model([((k, 0), i, side, f"t{i}") for i, (k, side) in enumerate(seq)])
+        assert got == sorted((key[0], left, right) for key, left, right in want)
+
+    check()
