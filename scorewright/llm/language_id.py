@@ -48,7 +48,7 @@ class Model:
         for language, gram, n in counts:
             seen[rows[gram], self.languages.index(language)] += n
         logs = np.log(seen / seen.sum(0))
-        self.grams, self.logs = rows, logs - logs.mean(1, keepdims=True)
+        self.grams, self.logs = rows, logs - logs.sum(1, keepdims=True) / max(1, len(self.languages))
         letters = {gram: seen[i] for gram, i in rows.items() if len(gram) == 1 and WORD.match(gram)}
         self.scripts = {}
         for name in {script(letter) for letter in letters}:
@@ -125,7 +125,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def one(text: str | None, rows: Cached, table: list) -> tuple[str, float, list]:
+    def one(text: str | None, rows: Cached) -> tuple[str, float, list]:
         words = WORD.findall(text or "")
         if not words or not shared.value.languages:
             return "und", 0.0, []
@@ -146,7 +146,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
         rows = Cached(shared.value.score)
         span = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
-            found = [one(text.as_py(), rows, []) for text in batch.column("text")]
+            found = [one(text.as_py(), rows) for text in batch.column("text")]
             names, scores, spans = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))],
                                              ["doc_id", "lang_pred", "score", "spans"])

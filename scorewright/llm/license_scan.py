@@ -17,7 +17,7 @@ KEYWORDS = ("licen", "gpl", "cc  ", "creative", "commons", "copyright", "rights"
             "apache", "mozilla", "bsd", "unlicense", "warranty", "wtfpl")
 
 LICENCE = "licen[cs]e"
-VERSION = "(?:version |v |ver )?"
+VERSION = "(?:version |v |ver |v)?"
 
 # Names with versions: keyword, label, pattern of the name, versions as words.
 VERSIONED = (

@@ -121,11 +121,11 @@ def line_dedup(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     elsewhere becomes empty.  Rows that repeat a ``doc_id`` lose the same lines.  Needs ``doc_id,
     text``; an empty table gives no row."""
     drops = settled(repeated_lines(docs, similarity), "drops")
-    by_doc = if_small(drops.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped")), drops)
-    lines = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped")
-    return (docs.drop("lines_dropped").join(by_doc, "doc_id", "left")
-            .withColumn("lines_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text"))
-                        .otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")))
-            .select(*docs.drop("lines_dropped").columns, "lines_dropped"))
+    by_doc = if_small(drops.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped")), drops)
+    text, dropped = F.col("d.text"), F.col("x.dropped")
+    lines = F.split(text, "\n")
+    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda i: F.get(lines, i))
+    cleaned = F.when(dropped.isNull(), text).otherwise(F.array_join(stay, "\n")).alias("text")
+    return docs.alias("d").join(by_doc.alias("x"), F.col("d.doc_id") == F.col("x.doc_id"), "left").select(
+        *[cleaned if name == "text" else F.col(f"d.`{name}`") for name in docs.columns if name != "lines_dropped"],
+        F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias("lines_dropped"))

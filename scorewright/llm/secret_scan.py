@@ -155,6 +155,9 @@ def secret_scan(docs: DataFrame) -> DataFrame:
     limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item]) if limits else F.create_map().cast("map<string,int>")
     random = F.transform(F.filter("tested", lambda t: t["step"] < F.coalesce(F.try_element_at(limit, t["class"]), F.lit(0))),
                          lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
-    number = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return scanned.select("doc_id", *number, F.sha2(_joined(F.col("fixed")), 256).alias("base_sha256"),
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("fixed", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return scanned.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(_joined(F.col("fixed")), 256).alias("base_sha256"),
                           _joined(F.array_sort(F.concat("fixed", random))).alias("spans"))
