@@ -65,29 +65,29 @@ def _pieces(lines: list[str]):
 
 
 def _sketched(lines: DataFrame) -> DataFrame:
+    """``digest, bands`` of each line."""
     def make(batches):
         for batch in batches:
             if batch.num_rows:
                 keys = np.concatenate([_bands(piece) for piece in _pieces(batch.column("line").to_pylist())])
                 ends = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "line_no", "id")),
-                                                  pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], ["doc_id", "line_no", "id", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], ["digest", "bands"])
 
-    kind = lines.schema["doc_id"].dataType.simpleString()
-    return lines.mapInArrow(make, f"doc_id {kind}, line_no int, id binary, bands array<bigint>")
+    return lines.select("digest", "line").mapInArrow(make, "digest binary, bands array<bigint>")
 
 
 def _sets(lines: DataFrame) -> DataFrame:
+    """``id, items``: the hashes of each line's shingles."""
     def make(batches):
         for batch in batches:
             found = []
             for line in batch.column("line").to_pylist():
                 h, (start, end) = _hashes([line])
-                found.append(np.unique(h[start:end]).astype(np.int64))
+                found.append(np.unique(h[start:end]).view(np.int32))
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [np.empty(0, np.int64)])))], ["id", "items"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [np.empty(0, np.int32)])))], ["id", "items"])
 
-    return lines.mapInArrow(make, "id binary, items array<bigint>")
+    return lines.select("id", "line").mapInArrow(make, "id bigint, items array<int>")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -98,16 +98,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     with the smallest document and number stays.  Lines under ten characters never match."""
     ship_package(docs.sparkSession)
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-             .where(F.length("line") >= SHINGLE_CHARS).withColumn("id", F.unhex(F.md5("line"))))
-    sketches = settled(_sketched(lines), "lines")
-    members = sketches.select("id", "bands").distinct().select("id", F.explode("bands").alias("key"))
-    shared = settled(similar.crowded(members), "bands")
+             .where(F.length("line") >= SHINGLE_CHARS).withColumn("digest", F.unhex(F.md5("line"))))
+    texts = settled(_sketched(lines).distinct().withColumn("id", F.monotonically_increasing_id()), "lines")
+    shared = settled(similar.crowded(texts.select("id", F.explode("bands").alias("key"))), "bands")
     cells = settled(similar.few_cells(shared.where(F.col("n") <= similar.FEW))
                     .union(similar.many_cells(shared.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "cells")
-    compared = if_small(cells.select("id").distinct())
-    sets = settled(_sets(lines.select("id", "line").join(compared, "id", "left_semi").dropDuplicates(["id"])), "sets")
-    near = if_small(components(similar.links(cells, sets, similarity)).withColumnRenamed("node", "id"))
-    rooted = sketches.select("doc_id", "line_no", "id").join(near, "id", "left").select("doc_id", "line_no", F.coalesce("root", "id").alias("root"))
+    compared = if_small(settled(texts.select("digest", "id").join(cells.select("id").distinct(), "id"), "compared"))
+    sets = settled(_sets(lines.join(compared, "digest").dropDuplicates(["digest"])), "sets")
+    near = components(similar.links(cells, sets, similarity)).join(compared, F.col("node") == F.col("id"))
+    # Eight bytes name a component of near copies, sixteen a line that has exact copies only.
+    root = F.unhex(F.lpad(F.hex("root"), 16, "0"))
+    rooted = (lines.select("doc_id", "line_no", "digest").join(if_small(settled(near.select("digest", root.alias("root")), "near")), "digest", "left")
+              .select("doc_id", "line_no", F.coalesce("root", "digest").alias("root")))
     kept = (rooted.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line_no")).alias("kept"))
             .where("n > 1").select("root", "kept"))
     return rooted.join(if_small(settled(kept, "kept")), "root").where(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no")
