@@ -124,10 +124,11 @@ def line_dedup(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     text``; an empty table gives no row."""
     drops = settled(repeated_lines(docs, similarity), "drops")
     by_doc = if_small(drops.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped")), drops)
-    text, dropped = F.col("d.text"), F.col("x.dropped")
-    lines = F.split(text, "\n")
-    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda i: F.get(lines, i))
-    cleaned = F.when(dropped.isNull(), text).otherwise(F.array_join(stay, "\n")).alias("text")
-    return docs.alias("d").join(by_doc.alias("x"), F.col("d.doc_id") == F.col("x.doc_id"), "left").select(
-        *[cleaned if name == "text" else F.col(f"d.`{name}`") for name in docs.columns if name != "lines_dropped"],
-        F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias("lines_dropped"))
+    # The lines are a column of their own, so that they are cut once and not for each kept line.
+    wide = docs.drop("lines_dropped").alias("d").join(by_doc.alias("x"), F.col("d.doc_id") == F.col("x.doc_id"), "left").select(
+        F.struct("d.*").alias("doc"), F.col("x.dropped").alias("dropped"),
+        F.when(F.col("x.dropped").isNotNull(), F.split("d.text", "\n")).alias("lines"))
+    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped"), lambda i: F.get("lines", i))
+    cleaned = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(F.array_join(stay, "\n")).alias("text")
+    return wide.select(*[cleaned if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns if name != "lines_dropped"],
+                       F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("lines_dropped"))

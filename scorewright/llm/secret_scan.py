@@ -28,7 +28,7 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 SHORTEST = 20  # characters below which the tests can't tell a random token from a word
-TOKEN = re.compile(r"[A-Za-z0-9+/_-]{%d,}" % SHORTEST)
+TOKEN = re.compile(r"[A-Za-z0-9+/]{%d,}" % SHORTEST)
 FALSE_DISCOVERY = 0.01
 LENGTHS = (20, 28, 36, 48, 72, 120, 400)  # lower bounds of the length classes
 STEPS = 20  # steps of p-values per power of ten
@@ -36,7 +36,7 @@ STEPS = 20  # steps of p-values per power of ten
 
 def encoding(token: str) -> str | None:
     """The narrowest alphabet that holds a token with both letters and digits."""
-    used = set(token.replace("-", "+").replace("_", "/"))
+    used = set(token)
     if not (any(c.isdigit() for c in used) and any(c.isalpha() for c in used)):
         return None
     if used <= set("0123456789ABCDEF"):
@@ -60,7 +60,6 @@ def randomness(token: str, name: str) -> float:
     Fisher's combination of three tests: chi-squared of the symbols' counts, the number of runs
     above and below the alphabet's middle, and the correlation of neighbouring symbols."""
     alphabet = ENCODINGS[name]
-    token = token.replace("-", "+").replace("_", "/")
     place = {c: i for i, c in enumerate(alphabet)}
     codes = np.array([place[c if c in place else c.lower()] for c in token])
     n, cells = len(codes), min(len(alphabet), max(4, len(codes) // 5))
