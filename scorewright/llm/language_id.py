@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.words import Cached
+from scorewright.llm.words import CACHED_WORDS
 from scorewright.session import ship_package
 
 SAMPLE_DOCS = 1000  # labelled documents per language that the model is fitted on, about
@@ -54,6 +54,8 @@ class Model:
         for name in {script(letter) for letter in letters}:
             share = sum(n for letter, n in letters.items() if script(letter) == name) / sum(letters.values())
             self.scripts[name] = np.where(share >= 0.01, 0.0, -100.0)
+        self.seen: dict[str, int] = {}
+        self.table = np.empty((0, len(self.languages)))
 
     def score(self, word: str) -> np.ndarray:
         """Log-likelihood of a word in each language; those that don't use its script fall away."""
@@ -61,7 +63,16 @@ class Model:
         candidates = self.scripts.get(script(word))
         if candidates is None or not known:
             return np.zeros(len(self.languages))
-        return self.logs[known].sum(0) + candidates
+        return self.logs.take(known, 0).sum(0) + candidates
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """``score`` of each word.  A task remembers words, and so does the next one in its process."""
+        if not len(self.table) or len(self.seen) + len(words) > len(self.table):
+            self.seen, self.table = {}, np.empty((max(CACHED_WORDS, len(words)), len(self.languages)))
+        for word in set(words).difference(self.seen):
+            self.table[len(self.seen)] = self.score(word)
+            self.seen[word] = len(self.seen)
+        return self.table[np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))]
 
 
 def one_language(scores: np.ndarray, switch: float) -> int | None:
@@ -125,11 +136,11 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def one(text: str | None, rows: Cached) -> tuple[str, float, list]:
+    def one(text: str | None) -> tuple[str, float, list]:
         words = WORD.findall(text or "")
         if not words or not shared.value.languages:
             return "und", 0.0, []
-        scores = np.array([rows[w] for w in words])
+        scores = shared.value.scores(words)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         single = one_language(scores, switch)
         path = np.full(len(words), single) if single is not None else viterbi(scores, switch)
@@ -143,10 +154,9 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
             {"lang": names[path[a]], "start": int(a), "end": int(b)} for a, b in zip([0, *ends], ends)]
 
     def run(batches):
-        rows = Cached(shared.value.score)
         span = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
-            found = [one(text.as_py(), rows) for text in batch.column("text")]
+            found = [one(text.as_py()) for text in batch.column("text")]
             names, scores, spans = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))],
                                              ["doc_id", "lang_pred", "score", "spans"])

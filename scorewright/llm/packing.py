@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.tables import settled
-from scorewright.llm.words import Cached
+from scorewright.llm.words import CACHED_WORDS, Cached
 from scorewright.session import ship_package
 
 SEQUENCE = 2048
@@ -24,21 +25,42 @@ ISLANDS, EPOCHS = 2, 2
 POPULATION, GENERATIONS = 4, 4
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: documents as token ids, cut every ``sequence``.
+BLANKS = re.compile("[ \n]+")
 
-    The vocabulary drops white space, so a text's ids are those of its parts between blanks; each
-    task encodes a word only once as long as its table of words has room."""
-    def cut(batches):
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known = Cached(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
-        blank, last = re.compile("[ \n]+"), np.array([SEPARATOR], "<u4").tobytes()
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Cached:
+    """Token ids, as bytes, of words without blanks.  A process encodes each of them once, as long
+    as the table has room, and a word with a comma or full stop behind it as its two parts."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def ids(word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[-2:-1].isalnum():
+            return known[word[:-1]] + known[word[-1]]
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    known = Cached(ids, 2 * CACHED_WORDS)
+    return known
+
+
+def token_ids(text: str, known: Cached) -> bytes:
+    """The ids of a whole text.  The vocabulary has no upper case, so A to Z may fold before the
+    words are looked up, unless the text could name a special token."""
+    if "<|" not in text:
+        text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    return b"".join(map(known.__getitem__, BLANKS.split(text)))
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32``: documents as token ids, cut every ``sequence``."""
+    def cut(batches):
+        known, last = encoder(tokenizer_file), np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             rows, starts, lengths, sums = [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = b"".join(map(known.__getitem__, blank.split(text.as_py() or ""))) + last
+                ids = token_ids(text.as_py() or "", known) + last
                 for at in range(0, len(ids), sequence * 4):
                     piece = ids[at: at + sequence * 4]
                     rows.append(row)

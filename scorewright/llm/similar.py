@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorewright.llm.tables import settled
 
 FEW = 64  # members of a key that are compared at once
-CHUNK = 1024  # members in each half of a large key's cells
+CHUNK = 2048  # members in each half of a large key's cells
 
 
 def crowded(members: DataFrame) -> DataFrame:
