@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.words import CACHED_WORDS
+from scorewright.llm.words import CACHED_WORDS, FACTOR
 from scorewright.session import ship_package
 
 SAMPLE_DOCS = 1000  # labelled documents per language that the model is fitted on, about
@@ -33,9 +33,14 @@ def script(word: str) -> str:
     return SCRIPTS[bisect_right(STARTS, ord(word[0])) - 1][1]
 
 
-def grams(word: str) -> list[str]:
-    marked = f"^{word}$"
-    return [marked[i: i + n] for n in GRAM_SIZES for i in range(len(marked) - n + 1)]
+def gram_codes(marked: str) -> np.ndarray:
+    """A code for the run of characters from each place on, one row for each of GRAM_SIZES."""
+    letters = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    rows, code = np.zeros((len(GRAM_SIZES), len(letters)), np.uint64), np.zeros(len(letters), np.uint64)
+    for size in GRAM_SIZES:
+        code = code[: len(letters) - size + 1] * FACTOR + letters[size - 1:] + np.uint64(1)
+        rows[size - 1, : len(code)] = code
+    return rows
 
 
 class Model:
@@ -48,7 +53,9 @@ class Model:
         for language, gram, n in counts:
             seen[rows[gram], self.languages.index(language)] += n
         logs = np.log(seen / seen.sum(0))
-        self.grams, self.logs = rows, logs - logs.sum(1, keepdims=True) / max(1, len(self.languages))
+        codes = np.array([gram_codes(gram)[len(gram) - 1, 0] for gram in rows], np.uint64)
+        order = np.argsort(codes)
+        self.codes, self.logs = codes[order], (logs - logs.sum(1, keepdims=True) / max(1, len(self.languages)))[order]
         letters = {gram: seen[i] for gram, i in rows.items() if len(gram) == 1 and WORD.match(gram)}
         self.scripts = {}
         for name in {script(letter) for letter in letters}:
@@ -57,21 +64,30 @@ class Model:
         self.seen: dict[str, int] = {}
         self.table = np.empty((0, len(self.languages)))
 
-    def score(self, word: str) -> np.ndarray:
-        """Log-likelihood of a word in each language; those that don't use its script fall away."""
-        known = [i for gram in grams(word.lower()) if (i := self.grams.get(gram)) is not None]
-        candidates = self.scripts.get(script(word))
-        if candidates is None or not known:
-            return np.zeros(len(self.languages))
-        return self.logs.take(known, 0).sum(0) + candidates
+    def fresh(self, words: list[str]) -> np.ndarray:
+        """Log-likelihoods of words in each language, from all runs of characters inside them; the
+        languages that don't use a word's script fall away."""
+        marked = [f"^{word.lower()}$" for word in words]
+        sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+        starts, ends = np.cumsum(sizes) - sizes, np.repeat(np.cumsum(sizes), sizes)
+        total = np.zeros((len(ends), len(self.languages)))
+        for size, codes in zip(GRAM_SIZES, gram_codes("".join(marked))):
+            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            known = (self.codes[at] == codes) & (np.arange(len(codes)) + size <= ends)
+            total[known] += self.logs[at[known]]
+        scores, unused = np.add.reduceat(total, starts), np.zeros(len(self.languages))
+        scripts = np.array([self.scripts.get(script(word), unused) for word in words])
+        return np.where(scores.any(1, keepdims=True), scores + scripts, 0.0)
 
     def scores(self, words: list[str]) -> np.ndarray:
-        """``score`` of each word.  A task remembers words, and so does the next one in its process."""
+        """``fresh`` scores of each word.  A task remembers words, and so does the next one in its process."""
         if not len(self.table) or len(self.seen) + len(words) > len(self.table):
             self.seen, self.table = {}, np.empty((max(CACHED_WORDS, len(words)), len(self.languages)))
-        for word in set(words).difference(self.seen):
-            self.table[len(self.seen)] = self.score(word)
-            self.seen[word] = len(self.seen)
+        new = list(set(words).difference(self.seen))
+        if new:
+            first = len(self.seen)
+            self.table[first: first + len(new)] = self.fresh(new)
+            self.seen.update(zip(new, range(first, first + len(new))))
         return self.table[np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))]
 
 
