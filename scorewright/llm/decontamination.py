@@ -24,10 +24,21 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def pieces(item: str, errors: int) -> list[tuple[int, str]]:
-    """Start and text of ``errors + 1`` pieces of about equal length."""
-    cuts = [len(item) * k // (errors + 1) for k in range(errors + 2)]
-    return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
+def pieces(item: str, errors: int) -> list[tuple[int, str, tuple]]:
+    """Start and text of ``errors + 1`` pieces, and the longer parts (start, end, errors) around each.
+
+    An item is halved, and its errors less one shared out, until no error is left.  If the item
+    occurs within its errors, one of the two halves occurs within its own, and so on down to a
+    piece.  So a hit of a piece matters only if all parts around it occur there too."""
+    def cut(start: int, end: int, errors: int, around: tuple) -> list:
+        if not errors:
+            return [(start, item[start:end], around)] if end > start else []
+        left = (errors - 1) // 2
+        middle = start + (end - start) * (left + 1) // (errors + 1)
+        around = ((start, end, errors), *around)
+        return cut(start, middle, left, around) + cut(middle, end, errors - 1 - left, around)
+
+    return cut(0, len(item), errors, ())
 
 
 def best_place(item: str, text: str) -> tuple[int, int]:
@@ -60,8 +71,8 @@ class Search:
         self.items = [(item_id, text, int(len(text) * errors)) for item_id, text in items]
         found = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
-            for start, piece in pieces(text, budget):
-                found[piece].append((n, start))
+            for start, piece, around in pieces(text, budget):
+                found[piece].append((n, start, around[:-1]))
         self.automaton = ahocorasick.Automaton()
         for piece, uses in found.items():
             self.automaton.add_word(piece, (len(piece), uses))
@@ -71,8 +82,11 @@ class Search:
         """(item_id, distance, n_places) for every item that ``text`` holds within its errors."""
         starts = defaultdict(set)
         for end, (size, uses) in self.automaton.iter(text):
-            for n, start in uses:
-                starts[n].add(end - size + 1 - start)
+            for n, start, around in uses:
+                first, item = end - size + 1 - start, self.items[n][1]
+                if text.startswith(item, max(first, 0)) or all(
+                        best_place(item[a:b], text[max(0, first + a - spare): first + b + spare])[0] <= spare for a, b, spare in around):
+                    starts[n].add(first)
         result = []
         for n, at in starts.items():
             item_id, item, budget = self.items[n]

@@ -16,7 +16,7 @@ from scorewright.session import ship_package
 SAMPLE_DOCS = 1000  # labelled documents per language that the model is fitted on, about
 GRAMS = 40_000  # most frequent character runs that the model knows
 GRAM_SIZES = (1, 2, 3, 4)
-SWITCH = 12.0  # log-likelihood that a change of language must gain
+SWITCH = 40.0  # log-likelihood that a change of language must gain: that of several words
 SMOOTHING = 0.5
 
 # First code points of script ranges, in order, and the scripts from there on.
@@ -75,9 +75,8 @@ class Model:
             at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             known = (self.codes[at] == codes) & (np.arange(len(codes)) + size <= ends)
             total[known] += self.logs[at[known]]
-        scores, unused = np.add.reduceat(total, starts), np.zeros(len(self.languages))
-        scripts = np.array([self.scripts.get(script(word), unused) for word in words])
-        return np.where(scores.any(1, keepdims=True), scores + scripts, 0.0)
+        scores, nowhere = np.add.reduceat(total, starts), np.full(len(self.languages), np.nan)
+        return np.nan_to_num(scores + np.array([self.scripts.get(script(word), nowhere) for word in words]))
 
     def scores(self, words: list[str]) -> np.ndarray:
         """``fresh`` scores of each word.  A task remembers words, and so does the next one in its process."""
