@@ -70,10 +70,11 @@ def distinct_estimate(df: DataFrame, keys: Sequence[str], member: str, lg_k: int
 
     lg_k = 14 gives a relative standard error near 0.8%; small sets stay in the sketch's
     exact list mode.  Sketches merge map-side, so each group ships one 16 KiB sketch per
-    map task whatever its size; copies do not change the estimate.
+    map task whatever its size; copies do not change the estimate.  A leading character keeps
+    the sketch from skipping empty strings.
     """
     return (df.where(_not_null(keys, member)).groupBy(*keys)
-            .agg(F.hll_sketch_agg(member, lg_k).alias("_sk"))
+            .agg(F.hll_sketch_agg(F.concat(F.lit("="), F.col(member).cast("string")), lg_k).alias("_sk"))
             .select(*keys, F.round(F.hll_sketch_estimate("_sk")).cast("double").alias(out)))
 
 

@@ -25,19 +25,3 @@ def sql_view(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
         frame.createOrReplaceTempView(name)
     return spark.sql(query)
 
-
-# Spark SQL of the best nationality over a view ``players`` (name, score, nationality):
-# every nationality whose truncated average equals the greatest one.
-BEST_NATIONALITY_SPARK_SQL = """
-WITH averages AS (
-  SELECT nationality, CAST(sum(score) DIV count(score) AS INT) AS avg_score
-  FROM players WHERE nationality IS NOT NULL AND score IS NOT NULL GROUP BY nationality)
-SELECT nationality, avg_score FROM averages
-WHERE avg_score = (SELECT max(avg_score) FROM averages)
-"""
-
-# Spark SQL of the three highest-scoring rows of ``players`` (seq orders ties).
-TOP_THREE_SPARK_SQL = """
-SELECT name, nationality, score FROM players WHERE score IS NOT NULL
-ORDER BY score DESC, seq LIMIT 3
-"""

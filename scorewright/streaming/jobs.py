@@ -7,6 +7,7 @@ every write by the micro-batch id and overwrite it on replay.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,8 +32,6 @@ from scorewright.streaming.sources import table_stream, with_ingest_time
 # Production cadences: text files roll every 10 s; the change capture saves progress every 3 s.
 ROLLING_TRIGGER = {"processingTime": "10 seconds"}
 CAPTURE_TRIGGER = {"processingTime": "3 seconds"}
-# How long a redelivered copy may trail its original (same arrival_ts) in the stream.
-COPY_DELAY = "1 hour"
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, sink=None, path: str | None = None,
@@ -46,8 +45,11 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, sink=None, path: str |
 
 
 def distinct_stream(events: DataFrame) -> DataFrame:
-    """Drop redelivered copies; state is kept for ``COPY_DELAY`` of arrival time."""
-    return events.withWatermark("arrival_ts", COPY_DELAY).dropDuplicates(["event_id", "arrival_ts"])
+    """Drop redelivered copies, however late they or their originals land.
+
+    The ids seen stay in the state store, spread over its partitions; for long-running jobs
+    use the RocksDB store, which keeps them on disk."""
+    return events.dropDuplicates(["event_id"])
 
 
 def live_first_events(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -188,9 +190,9 @@ def nationality_avg_changelog(spark: SparkSession, source: str, output: str, che
     """Append the changelog of the running truncated average per nationality as events
     arrive: '+I' for a new nationality, '-U'/'+U' when its average changes.  The state per
     nationality is its running sum and count."""
-    events = (table_stream(spark, "score_events", source)
-              .where(F.col("nationality").isNotNull() & F.col("score").isNotNull())
-              .select("nationality", "event_id", "score", "arrival_ts"))
+    events = distinct_stream(table_stream(spark, "score_events", source)
+                             .where(F.col("nationality").isNotNull() & F.col("score").isNotNull())
+                             .select("nationality", "event_id", "score", "arrival_ts"))
     changes = events.groupBy("nationality").applyInPandasWithState(
         st.avg_changelog, st.AVG_CHANGELOG_OUTPUT, st.AVG_CHANGELOG_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(changes, checkpoint, trigger, path=output)
@@ -252,23 +254,22 @@ def token_assembly(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
-                   trigger: dict = CAPTURE_TRIGGER, databases=("league",), tables=("player",),
-                   retention_ms: int = 3_600_000) -> StreamingQuery:
+                   trigger: dict = CAPTURE_TRIGGER, databases=("league",), tables=("player",)) -> StreamingQuery:
     """Export the captured table as ordered JSON lines: the snapshot once (op 'r', by id),
     then change-feed lines as they land (``trigger`` every 3 s in production).
 
     Each micro-batch parses its lines, writes malformed ones to quarantine, drops positions
-    already exported (positions seen within ``retention_ms`` of source time are
-    remembered; a re-delivery trails its original by far less), numbers the new events
+    exported by any earlier micro-batch (of their rows it reads only the positions between the
+    first and last of its own), numbers the new events
     after the last exported ``seq`` in log order and writes them as rows and JSON lines.
-    Outputs and the small state table are keyed by micro-batch id, so a replayed batch
+    Outputs and the last ``seq`` are keyed by micro-batch id, so a replayed batch
     rewrites its own files and a restart neither loses nor repeats an event.
     """
     if versioned.latest(spark, f"{output}/state") is None:
         versioned.write_version(export_events(snapshot, None), f"{output}/rows_snapshot", 0)
         rows = spark.read.parquet(f"{output}/rows_snapshot/version=0")
         rows.orderBy("seq").select("value").write.mode("overwrite").text(f"{output}/text/snapshot")
-        versioned.write_version(_capture_state(rows.agg(F.max("seq").alias("last_seq"))), f"{output}/state", 0)
+        versioned.write_version(rows.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("last_seq")), f"{output}/state", 0)
 
     def export(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -281,8 +282,8 @@ def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output
                                   list(databases), list(tables))
             state = versioned.latest(s, f"{output}/state", before=version)
             last_seq = state.agg(F.max("last_seq")).first()[0]
-            seen = state.where(F.col("log_file").isNotNull()).select(*cdc.LOG_POSITION)
-            fresh = events.join(seen, list(cdc.LOG_POSITION), "left_anti")
+            seen = _exported_positions(events, f"{output}/rows", batch_id)
+            fresh = events if seen is None else events.join(seen, list(cdc.LOG_POSITION), "left_anti")
             numbered = sequence_numbers(
                 fresh.withColumn("_bucket", F.struct(F.col("log_file"), range_bucket("log_pos", 1 << 24))),
                 list(cdc.LOG_POSITION), F.col("_bucket"))
@@ -297,27 +298,26 @@ def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output
             written = s.read.parquet(f"{output}/rows/batch={batch_id:012d}")
             written.orderBy("seq").select("value").coalesce(1).write.mode("overwrite").text(
                 f"{output}/text/batch={batch_id:012d}")
-            newest = written.agg(F.max("source_ts_ms")).first()[0]
-            horizon = (newest or 0) - retention_ms
-            kept = (state.where(F.col("log_file").isNotNull() & (F.col("source_ts_ms") >= F.lit(horizon)))
-                    .select(*cdc.LOG_POSITION, "source_ts_ms")
-                    .unionByName(written.select(*cdc.LOG_POSITION, "source_ts_ms")))
-            new_last = written.agg(F.max("seq")).first()[0]
-            last = new_last if new_last is not None else last_seq
-            marker = _capture_state(s.createDataFrame([(last,)], "last_seq bigint"))
-            positions = kept.withColumn("last_seq", F.lit(last).cast("bigint")).select(*marker.columns)
-            versioned.write_version(positions.unionByName(marker), f"{output}/state", version)
+            last = written.agg(F.coalesce(F.max("seq"), F.lit(last_seq)).cast("bigint").alias("last_seq"))
+            versioned.write_version(last, f"{output}/state", version)
         finally:
             parsed.unpersist()
 
     return _start(table_stream(spark, "change_log", source), checkpoint, trigger, sink=export)
 
 
-def _capture_state(last_seq: DataFrame) -> DataFrame:
-    """The state marker row: the last exported seq and no position."""
-    return last_seq.select(F.col("last_seq").cast("bigint"), F.lit(None).cast("string").alias("log_file"),
-                           F.lit(None).cast("bigint").alias("log_pos"), F.lit(None).cast("int").alias("log_row"),
-                           F.lit(None).cast("bigint").alias("source_ts_ms"))
+def _exported_positions(events: DataFrame, rows: str, batch_id: int) -> DataFrame | None:
+    """Log positions that micro-batches before ``batch_id`` exported, within the range of ``events``.
+
+    Files whose statistics lie outside the range are skipped, so the work follows the range that
+    a micro-batch touches."""
+    low, high, first, last = events.agg(F.min("log_file"), F.max("log_file"), F.min("log_pos"), F.max("log_pos")).first()
+    try:
+        written = events.sparkSession.read.parquet(rows)
+    except AnalysisException:
+        return None
+    return (written.where(F.col("batch").cast("bigint") < batch_id)
+            .where(F.col("log_file").between(low, high) & F.col("log_pos").between(first, last)).select(*cdc.LOG_POSITION))
 
 
 def merge_change_feed(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewright.functions.render import render_player, render_tuple
-from scorewright.operators.views import BEST_NATIONALITY_SPARK_SQL, TOP_THREE_SPARK_SQL, conform, sql_view
+from scorewright.operators.views import conform, sql_view
 from scorewright.sources.synthetic import synthetic_rows
 from scorewright.sources.text import landed_token_files, text_lines
 from tests.conftest import data_dir
@@ -47,12 +47,9 @@ def test_conform_and_sql_views(spark):
                                  ("Alex", "22", "USA"), ("Max", "40", "Austria"), ("Peter", "20", "USA")],
                                 "_1 string, _2 string, _3 string")
     players = conform(raw, [("name", "string"), ("score", "int"), ("nationality", "string")])
-    players = players.withColumn("seq", F.monotonically_increasing_id())
-    best = sql_view(spark, BEST_NATIONALITY_SPARK_SQL, players=players)
-    assert [tuple(r) for r in best.collect()] == [("Austria", 35)]
-    top = sql_view(spark, TOP_THREE_SPARK_SQL, players=players)
-    assert [tuple(r) for r in top.collect()] == [("Max", "Austria", 40), ("Josef", "Austria", 30),
-                                                 ("Alex", "USA", 22)]
+    rows = sql_view(spark, "SELECT p.name, r.town FROM players p JOIN towns r USING (nationality) WHERE score > 25", players=players,
+                    towns=spark.createDataFrame([("Austria", "Graz")], "nationality string, town string"))
+    assert sorted(map(tuple, rows.collect())) == [("Josef", "Graz"), ("Max", "Graz")]
 
 
 def test_renderings(spark):
