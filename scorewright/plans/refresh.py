@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scorewright.functions.arith import trunc_avg_int
 from scorewright.functions.render import render_player
@@ -33,9 +34,11 @@ def ingest_events(raw: DataFrame, out: str) -> tuple[str, str]:
 
 def score_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, copy-free score events; quarantined rows are written beside them."""
-    clean, _ = ingest_events(read_table(spark, folder, "score_events"),
-                             work_folder(spark, "score_events_ingest", fresh=True))
-    return spark.read.parquet(clean).select(*SCORE_EVENT_COLUMNS)
+    raw, out = read_table(spark, folder, "score_events"), work_folder(spark, "score_events_ingest", fresh=True)
+    ingest_events(raw, out)
+    # Read as one table with a given schema: without a usable row there is no clean part.
+    written = spark.read.schema(StructType([*raw.schema.fields, StructField("status", StringType())])).parquet(f"{out}/events")
+    return written.where("status = 'clean'").select(*SCORE_EVENT_COLUMNS)
 
 
 def refresh_leaderboards(events: DataFrame, out: str) -> dict[str, str]:

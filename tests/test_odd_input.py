@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from scorewright.functions.text import strict_int, trim_control
 from scorewright.operators.aggregates import distinct_estimate
 from scorewright.operators.labelled import block_problem, blocks
+from scorewright.plans.refresh import score_events_ingest
+from scorewright.sources.tables import SCHEMAS
 from scorewright.streaming import versioned
 
 
@@ -32,3 +34,10 @@ def test_newest_version_may_be_empty(spark, tmp_path):
     versioned.write_version(spark.range(0), root, 1)
     assert versioned.latest(spark, root).count() == 0
     assert versioned.latest(spark, root, before=1).count() == 3
+
+
+def test_ingest_without_usable_rows(spark, tmp_path):
+    events = spark.createDataFrame([(1, None)], "event_id long, name string")
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in events.columns else F.col(f.name) for f in SCHEMAS["score_events"].fields]
+    events.select(*columns).write.parquet(f"{tmp_path}/score_events.parquet")
+    assert score_events_ingest(spark, str(tmp_path)).count() == 0
