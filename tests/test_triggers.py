@@ -63,12 +63,10 @@ def test_worked_example(spark):
     assert fired == [(2, 0), (4, 11), (5, 5000)]
 
 
-# (gap choices, late share): sparse rows with long gaps, dense rows where no gap exceeds
-# the warm-up, so buckets must guess their entry anchor and be checked, and a strictly
-# periodic stream where chains started at different anchors never meet, so wrong guesses
-# must be replayed again.
+# (gap choices, late share): sparse rows with long gaps, dense rows, and strictly periodic
+# streams, where chains of firings that start at different anchors never meet.
 SHAPES = [([0, 1, 3, 8, 12, 40, 2_000, 11_000], 0.1), ([0, 1, 2, 3, 4, 5, 6, 7], 0.05), ([3, 4, 5, 6, 7], 0.0),
-          ([7], 0.0)]
+          ([7], 0.0), ([1], 0.0)]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -91,3 +89,10 @@ def test_random_rows_match_model(spark, seed, shape):
                        trailing_top(df, threshold=10, horizon=10_000, bucket_ms=2_000,
                                     rows_per_bucket=rows_per_bucket).collect())
         assert got_w == sorted(winners)
+
+
+def test_ids_that_cannot_be_null(spark):
+    """A non-nullable id column and one event per millisecond, in many buckets."""
+    rows = spark.range(5_000).selectExpr("id as event_id", "id as ts_ms", "timestamp_millis(id) as arrival_ts")
+    fired = delta_trigger(rows, "ts_ms", 10, bucket_ms=500, rows_per_bucket=100)
+    assert sorted(r.event_id for r in fired.collect()) == list(range(11, 5_000, 11))
