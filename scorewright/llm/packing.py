@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +33,25 @@ BLANKS = re.compile("[ \n]+")
 @lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Cached:
     """Token ids, as bytes, of words without blanks.  A process encodes each of them once, as long
-    as the table has room, and a word with a comma or full stop behind it as its two parts."""
+    as the table has room, and a word with a comma or full stop behind it as its two parts.
+
+    A word of composed lower-case letters passes the vocabulary's normalising and splitting
+    unchanged, so its bytes go straight to the merge rules."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    merges, byte_level = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+    as_bytes = Cached(lambda letter: byte_level.pre_tokenize_str(chr(letter))[0][0])
 
     def ids(word: str) -> bytes:
         if word[-1:] in (",", ".") and word[-2:-1].isalnum():
             return known[word[:-1]] + known[word[-1]]
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha() and word.islower() and is_normalized("NFC", word):
+            found = [token.id for token in merges.tokenize(word if word.isascii() else word.translate(as_bytes))]
+        else:
+            found = tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", found).tobytes()
 
     known = Cached(ids, 2 * CACHED_WORDS)
     return known
