@@ -103,17 +103,16 @@ def one_language(scores: np.ndarray, switch: float) -> int | None:
 
 def viterbi(scores: np.ndarray, switch: float) -> np.ndarray:
     """The most likely language of each word when every change costs ``switch``."""
-    stay = np.arange(scores.shape[1])
-    came, total = np.empty(scores.shape, np.int64), np.zeros(scores.shape[1])
-    for t, score in enumerate(scores):
-        best = total.argmax()
-        came[t] = np.where(total[best] - switch > total, best, stay)
-        total = np.maximum(total, total[best] - switch) + score
-    path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for t in range(len(scores) - 1, 0, -1):
-        path[t - 1] = came[t][path[t]]
-    return path
+    came, total = [], [0.0] * scores.shape[1]
+    for score in scores.tolist():  # plain numbers: a few languages are too short for arrays
+        top = max(total)
+        best, least = total.index(top), top - switch
+        came.append([language if held >= least else best for language, held in enumerate(total)])
+        total = [(held if held >= least else least) + gain for held, gain in zip(total, score)]
+    path = [total.index(max(total))]
+    for before in came[:0:-1]:
+        path.append(before[path[-1]])
+    return np.array(path[::-1])
 
 
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
