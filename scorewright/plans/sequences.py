@@ -69,8 +69,9 @@ def running_nationality_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def nationality_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per name, the first event and every event whose nationality differs from the
-    name's previous event (null equals null)."""
-    events = _named_events(spark, folder)
+    name's previous event (null equals null).  Copies of an event follow it in arrival order,
+    so they are never a change and need no removal."""
+    events = read_table(spark, folder, "score_events").where(F.col("name").isNotNull())
     with_prev = previous_value(events, ["name"], ARRIVAL_ORDER, arrival_buckets(spark, folder),
                                "nationality", out="_prev", has_out="_has_prev")
     kept = with_prev.where(~F.col("_has_prev") | ~F.col("nationality").eqNullSafe(F.col("_prev")))
@@ -107,13 +108,14 @@ def nationality_max_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose event time is behind the zero-delay watermark when they arrive: the
-    greatest ts_ms of all strictly earlier rows in arrival order."""
-    events = drop_copies(read_table(spark, folder, "score_events"), ["ts_ms", "arrival_ts"])
+    greatest ts_ms of all strictly earlier rows in arrival order.  A copy never raises the
+    watermark of a late event, so copies are removed from the few late rows only."""
+    events = read_table(spark, folder, "score_events").select("event_id", "ts_ms", "arrival_ts")
     rows = running_aggregates(events, [], ARRIVAL_ORDER, arrival_buckets(spark, folder),
                               {"watermark_ms": ("max", F.col("ts_ms"))}, inclusive=False)
     return (rows.where(F.col("ts_ms") < F.col("watermark_ms"))
             .select("event_id", "ts_ms", "watermark_ms",
-                    (F.col("watermark_ms") - F.col("ts_ms")).alias("lateness_ms")))
+                    (F.col("watermark_ms") - F.col("ts_ms")).alias("lateness_ms")).distinct())
 
 
 # Reference SQL (DuckDB), over views named after the input tables.

@@ -23,7 +23,7 @@ from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
 from scorewright.plans.capture import export_events
 from scorewright.session import ship_package
-from scorewright.sinks.text import MIB, records_per_file
+from scorewright.sinks.text import MIB, records_per_file, write_ordered_lines
 from scorewright.streaming import state as st
 from scorewright.streaming import versioned
 from scorewright.sources.tables import SCHEMAS
@@ -268,7 +268,7 @@ def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output
     if versioned.latest(spark, f"{output}/state") is None:
         versioned.write_version(export_events(snapshot, None), f"{output}/rows_snapshot", 0)
         rows = spark.read.parquet(f"{output}/rows_snapshot/version=0")
-        rows.orderBy("seq").select("value").write.mode("overwrite").text(f"{output}/text/snapshot")
+        write_ordered_lines(rows, f"{output}/text/snapshot", "seq")
         versioned.write_version(rows.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("last_seq")), f"{output}/state", 0)
 
     def export(batch: DataFrame, batch_id: int) -> None:
@@ -296,8 +296,7 @@ def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output
                 "source_ts_ms")
             out.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id:012d}")
             written = s.read.parquet(f"{output}/rows/batch={batch_id:012d}")
-            written.orderBy("seq").select("value").coalesce(1).write.mode("overwrite").text(
-                f"{output}/text/batch={batch_id:012d}")
+            write_ordered_lines(written, f"{output}/text/batch={batch_id:012d}", "seq")
             last = written.agg(F.coalesce(F.max("seq"), F.lit(last_seq)).cast("bigint").alias("last_seq"))
             versioned.write_version(last, f"{output}/state", version)
         finally:
@@ -325,46 +324,37 @@ def merge_change_feed(spark: SparkSession, snapshot: DataFrame, source: str, out
     """Keep the current captured table by merging change-feed lines into the snapshot as
     they land: inserts and updates set the row of after.id, deletes remove before.id.
 
-    Each row remembers the log position of the change that set it (deleted rows stay as
-    tombstones), and a change applies only when its position is later, so a re-delivered
-    or replayed change is never applied twice and never undoes a later one.  Version n of
-    ``<output>/table`` is written by micro-batch n; ``current_table`` reads the result.
+    Each micro-batch appends its last change per id with that change's log position, and
+    ``current_table`` takes the latest position per id, so a re-delivered or replayed change
+    is never applied twice and never undoes a later one, and no micro-batch reads or rewrites
+    what others wrote.
     """
     table_root = f"{output}/table"
     position = F.struct(F.col("log_file"), F.col("log_pos"), F.col("log_row"))
     if versioned.latest(spark, table_root) is None:
-        first = snapshot.select("id", "name", "score", "nationality", F.lit(False).alias("deleted"),
-                                F.lit(None).cast("struct<log_file:string,log_pos:bigint,log_row:int>").alias("position"))
+        first = snapshot.select("id", F.lit(None).cast("struct<log_file:string,log_pos:bigint,log_row:int>").alias("position"),
+                                F.lit("r").alias("op"), "name", "score", "nationality")
         versioned.write_version(first, table_root, 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        version = batch_id + 1
         events = cdc.captured(cdc.distinct_positions(cdc.flatten(cdc.parse_envelopes(batch).where("is_envelope"))),
                               list(databases), list(tables)).where(F.col("op").isin("c", "u", "d"))
         image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
         last = (events.select(cdc.row_key().alias("id"), position.alias("position"), "op",
                               image["name"].alias("name"), image["score"].alias("score"),
                               image["nationality"].alias("nationality"))
-                .where(F.col("id").isNotNull())
-                .groupBy("id").agg(F.max(F.struct("position", "op", "name", "score", "nationality")).alias("_c"))
-                .select("id", "_c.*"))
-        current = versioned.latest(s, table_root, before=version)
-        joined = current.alias("t").join(last.alias("c"), "id", "full_outer")
-        later = F.col("t.position").isNull() | (F.col("c.position") > F.col("t.position"))
-        newer = F.col("c.position").isNotNull() & later
-        merged = joined.select(
-            "id",
-            *[F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-              for c in ("name", "score", "nationality")],
-            F.when(newer, F.col("c.op") == "d").otherwise(F.col("t.deleted")).alias("deleted"),
-            F.when(newer, F.col("c.position")).otherwise(F.col("t.position")).alias("position"))
-        versioned.write_version(merged, table_root, version)
+                .where(F.col("id").isNotNull()))
+        _latest_per_id(last).write.mode("overwrite").parquet(f"{table_root}/version={batch_id + 1}")
 
     return _start(table_stream(spark, "change_log", source), checkpoint, trigger, sink=merge)
 
 
+def _latest_per_id(changes: DataFrame) -> DataFrame:
+    """The change with the highest log position of each id; snapshot rows have none and come first."""
+    return (changes.groupBy("id").agg(F.max(F.struct("position", "op", "name", "score", "nationality")).alias("_c"))
+            .select("id", "_c.*"))
+
+
 def current_table(spark: SparkSession, output: str) -> DataFrame:
     """The merged table of ``merge_change_feed``: rows present now, as last set."""
-    return (versioned.latest(spark, f"{output}/table").where(~F.col("deleted"))
-            .select("id", "name", "score", "nationality"))
+    return _latest_per_id(spark.read.parquet(f"{output}/table")).where("op <> 'd'").select("id", "name", "score", "nationality")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from scorewright.plans import leaderboards as lb
+from scorewright.sources.tables import SCORE_EVENTS_SCHEMA
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -73,3 +76,25 @@ def test_days_do_not_follow_session_time_zone(spark):
     _, want = duckdb_rows(path, lb.DAILY_NATIONALITY_SUMMARY_SQL)
     got = sorted([tuple(normalise(v) for v in r) for r in rows], key=sort_key)
     assert got == sorted([tuple(normalise(v) for v in r) for r in want], key=sort_key)
+
+
+def test_small_board_worked_by_hand(spark, tmp_path):
+    """Made-up rows with one copy, null names and scores, a tie and a negative average."""
+    rows = [(0, "Alex", 10, "USA"), (1, "Peter", 20, "USA"), (2, "Josef", 30, "Austria"), (3, "Alex", 22, "USA"),
+            (4, "Max", 40, "Austria"), (5, "Peter", 20, "USA"), (5, "Peter", 20, "USA"), (6, "Ida", -3, "Peru"),
+            (7, "Eva", -4, "Peru"), (8, "Ida", None, "Peru"), (9, "Nil", 5, None)]
+    data = [(i, i, name, score, country, "pc", 0, datetime(2026, 3, 2, 0, 0, i)) for i, name, score, country in rows]
+    spark.createDataFrame(data, SCORE_EVENTS_SCHEMA).write.parquet(f"{tmp_path}/score_events.parquet")
+
+    def got(job, *columns):
+        return sorted(tuple(r) for r in job(spark, str(tmp_path)).select(*columns).collect())
+
+    assert got(lb.nationality_avg_score, "nationality", "avg_score") == [("Austria", 35), ("Peru", -3), ("USA", 18)]
+    assert got(lb.nationality_max_score, "nationality", "max_score") == [("Austria", 40), ("Peru", -3), ("USA", 22)]
+    of_players = got(lb.player_avg_score, "name", "avg_score_player")
+    assert {("Alex", 16), ("Peter", 20), ("Josef", 30), ("Max", 40), ("Ida", -3), ("Eva", -4)} <= set(of_players)
+    assert {("Alex", 22), ("Peter", 20), ("Max", 40)} <= set(got(lb.player_max_score, "name", "max_score_player"))
+    assert got(lb.nationality_summary, "nationality", "avg_score", "top_name", "top_score") == [
+        ("Austria", 35, "Max", 40), ("Peru", -3, "Ida", -3), ("USA", 18, "Alex", 22)]
+    assert got(lb.best_nationality, "nationality", "avg_score") == [("Austria", 35)]
+    assert got(lb.top_scores, "rank", "name", "score") == [(1, "Max", 40), (2, "Josef", 30), (3, "Alex", 22)]
