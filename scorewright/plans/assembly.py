@@ -7,11 +7,11 @@ one shuffle on ``batch_id``; later steps are row-local or keyed by player name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.operators import tokens as tk
-from scorewright.operators.aggregates import ordered_join
+from scorewright.operators.aggregates import group_summary, ordered_join
 from scorewright.operators.events import first_per_key
 from scorewright.functions.text import decimal_digit_map
 from scorewright.session import work_folder
@@ -121,6 +121,24 @@ def token_assembly_literal(spark: SparkSession, folder: str) -> DataFrame:
                            quarantined_batches(arrays))
 
 
+def assembly_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per nationality, the assembled players' number, truncated average score and top player, and
+    whether that average is the best of all.  The players, the three best of them and the
+    quarantined batches are written beside the result, below the checkpoint folder."""
+    out = work_folder(spark, "assembly_leaderboards", fresh=True)
+    arrays = token_batches(_feeds(spark, folder))
+    quarantined_batches(arrays).write.parquet(f"{out}/quarantine")
+    kept_players(arrays).write.parquet(f"{out}/players")
+    players = spark.read.parquet(f"{out}/players")
+    players.orderBy(F.desc("score"), *ROW_ORDER).limit(3).write.parquet(f"{out}/top_players")
+    # One row per nationality is left, so one task finds the best of them.
+    best = F.max("avg_score").over(Window.partitionBy(F.lit(0)))
+    (group_summary(players, ["nationality"], "score", "name", order=ROW_ORDER, with_count=True)
+     .withColumnRenamed("n_events", "n_players").withColumn("is_best", F.col("avg_score") == best)
+     .write.parquet(f"{out}/leaderboard"))
+    return spark.read.parquet(f"{out}/leaderboard")
+
+
 def tokens_pair_once(spark: SparkSession, folder: str) -> DataFrame:
     """Pair name and score tokens by (batch_id, pos) over every delivery, in arrival order
     (names first on ties); each waiting token is consumed by its first match."""
@@ -232,3 +250,10 @@ SELECT f.nationality, string_agg(k.name, ' - ' ORDER BY k.batch_id, k.pos) AS na
        count(*) AS n_rows, CAST(sum(f.score) AS BIGINT) AS total_score
 FROM kept k JOIN firsts f USING (name) GROUP BY f.nationality
 """
+
+ASSEMBLY_LEADERBOARDS_SQL = _PLAYERS + """
+SELECT *, avg_score = max(avg_score) OVER () AS is_best FROM (
+  SELECT nationality, count(*) AS n_players, CAST(sum(score) // count(*) AS INTEGER) AS avg_score,
+         first(name ORDER BY score DESC, batch_id, pos) AS top_name, max(score) AS top_score
+  FROM kept GROUP BY nationality)
+"""

@@ -8,7 +8,7 @@ every write by the micro-batch id and overwrite it on replay.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -18,6 +18,7 @@ from scorewright.operators import cdc
 from scorewright.operators.scans import range_bucket, sequence_numbers
 from scorewright.functions.render import render_player
 from scorewright.operators.aggregates import best_groups
+from scorewright.operators.events import ARRIVAL_ORDER, best_row_struct
 from scorewright.operators.tokens import numbered_tokens
 from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
@@ -32,6 +33,7 @@ from scorewright.streaming.sources import table_stream, with_ingest_time
 # Production cadences: text files roll every 10 s; the change capture saves progress every 3 s.
 ROLLING_TRIGGER = {"processingTime": "10 seconds"}
 CAPTURE_TRIGGER = {"processingTime": "3 seconds"}
+HOUR_MS = 3_600_000
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, sink=None, path: str | None = None,
@@ -121,6 +123,57 @@ def live_top_scores(spark: SparkSession, source: str, output: str, checkpoint: s
     return _start(events, checkpoint, trigger, sink=replace)
 
 
+def live_hourly_leaderboard(spark: SparkSession, source: str, output: str, checkpoint: str,
+                            trigger: dict) -> StreamingQuery:
+    """Keep a leaderboard per hour of event time and nationality.  The first event of a later hour
+    closes an hour for good; events that arrive for a closed hour go to ``<output>/late`` only.
+
+    Only the newest hour is open, so a micro-batch appends the hours that it closed to
+    ``<output>/closed``, replaces the open one and rereads nothing else."""
+    events = distinct_stream(table_stream(spark, "score_events", source))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("hour_ms", F.col("ts_ms") - F.pmod("ts_ms", F.lit(HOUR_MS))).persist()
+        try:
+            # Hours with their first arrival; the open one began before all rows of this micro-batch.
+            hours = batch.select("hour_ms", F.struct(*ARRIVAL_ORDER).alias("first"))
+            before = versioned.latest(batch.sparkSession, f"{output}/open", before=batch_id)
+            if before is not None:
+                began = F.struct(F.lit(None).cast("timestamp").alias("arrival_ts"), F.lit(None).cast("bigint").alias("event_id"))
+                hours = hours.union(before.select("hour_ms", began))
+            later = Window.partitionBy(F.lit(0)).orderBy(F.desc("hour_ms")).rowsBetween(Window.unboundedPreceding, -1)
+            closing = hours.groupBy("hour_ms").agg(F.min("first").alias("first")).select("hour_ms", F.min("first").over(later).alias("closed"))
+            is_late = F.coalesce(F.struct(*ARRIVAL_ORDER) > F.col("closed"), F.lit(False))
+            tagged = batch.join(closing, "hour_ms").withColumn("late", is_late)
+            tagged.where("late").select(*batch.columns).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id:012d}")
+
+            scored = F.col("score").isNotNull()
+            groups = tagged.where("not late").groupBy("hour_ms", "nationality").agg(
+                F.count("score").alias("n"), F.sum("score").alias("total"),
+                F.max(F.when(scored, best_row_struct("score", ARRIVAL_ORDER, ["name"]))).alias("top"))
+            if before is not None:
+                groups = groups.unionByName(before).groupBy("hour_ms", "nationality").agg(
+                    F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("top").alias("top"))
+            newest = F.max("hour_ms").over(Window.partitionBy(F.lit(0)))
+            groups = groups.withColumn("open", F.col("hour_ms") == newest).persist()
+            groups.where("not open").drop("open").write.mode("overwrite").parquet(f"{output}/closed/batch={batch_id:012d}")
+            versioned.write_version(groups.where("open").drop("open"), f"{output}/open", batch_id)
+            groups.unpersist()
+        finally:
+            batch.unpersist()
+
+    return _start(events, checkpoint, trigger, sink=update)
+
+
+def hourly_leaderboard(spark: SparkSession, output: str) -> DataFrame:
+    """The current table of ``live_hourly_leaderboard``: closed hours and the open one."""
+    opened = versioned.latest(spark, f"{output}/open")
+    groups = opened.unionByName(spark.read.schema(opened.schema).parquet(f"{output}/closed").select(*opened.columns))
+    return groups.where("nationality is not null and n > 0").select(
+        F.timestamp_millis("hour_ms").alias("hour_start"), "nationality", F.col("n").alias("n_events"),
+        trunc_avg_int("total", "n").alias("avg_score"), F.col("top.name").alias("top_name"), F.col("top._v").alias("top_score"))
+
+
 def _rolling_lines_sink(output: str, key: str):
     """foreachBatch writer: rendered lines as rolling text files under ``<output>/text`` and
     (key, value) rows under ``<output>/rows``, one folder per micro-batch."""

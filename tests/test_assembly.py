@@ -19,6 +19,7 @@ CASES = [
     (asm.assembly_rejects, asm.ASSEMBLY_REJECTS_SQL),
     (asm.token_assembly_groups, asm.TOKEN_ASSEMBLY_GROUPS_SQL),
     (asm.token_assembly_literal, asm.TOKEN_ASSEMBLY_LITERAL_SQL),
+    (asm.assembly_leaderboards, asm.ASSEMBLY_LEADERBOARDS_SQL),
 ]
 
 

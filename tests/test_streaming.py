@@ -216,3 +216,22 @@ def test_merge_change_feed_applies_each_change_once(spark):
         q.stop()
     got = rows_of(jobs.current_table(spark, f"{run}/out"), ["id", "name", "score", "nationality"])
     assert got == [(1, "Alex", 11, "Austria"), (4, "Max", 4, "Spain")]
+
+
+def test_hours_close_once(spark):
+    # Spread over some hours, so that late rows cross their bounds.
+    events = made_up_events(spark).withColumn("ts_ms", F.col("ts_ms") + (F.col("ts_ms") - 1_772_400_000_000) * 20)
+    out = land_and_run(spark, events, lambda src, out, ck: [jobs.live_hourly_leaderboard(spark, src, out, ck, DRAIN)])
+    newest, late, groups = 0, set(), {}
+    for r in sorted(drop_copies(events).collect(), key=lambda r: (r.arrival_ts, r.event_id)):
+        hour = r.ts_ms // 3_600_000
+        if hour < newest:
+            late.add(r.event_id)
+        elif r.nationality is not None and r.score is not None:
+            groups.setdefault((hour, r.nationality), []).append(r)
+        newest = max(newest, hour)
+    assert {r.event_id for r in spark.read.parquet(f"{out}/late").collect()} == late
+    want = {k: (len(g), int(sum(r.score for r in g) / len(g)), max(r.score for r in g)) for k, g in groups.items()}
+    got = {(int(r.hour_start.timestamp()) // 3600, r.nationality): (r.n_events, r.avg_score, r.top_score)
+           for r in jobs.hourly_leaderboard(spark, out).collect()}
+    assert late and len(groups) > 6 and got == want
