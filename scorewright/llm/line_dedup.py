@@ -99,7 +99,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ship_package(docs.sparkSession)
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
              .where(F.length("line") >= SHINGLE_CHARS).withColumn("digest", F.unhex(F.md5("line"))))
-    texts = settled(_sketched(lines).distinct().withColumn("id", F.monotonically_increasing_id()), "lines")
+    texts = settled(_sketched(lines).groupBy("digest", "bands").agg(F.count(F.lit(1)).alias("copies"))
+                    .withColumn("id", F.monotonically_increasing_id()), "lines")
     shared = settled(similar.crowded(texts.select("id", F.explode("bands").alias("key"))), "bands")
     cells = settled(similar.few_cells(shared.where(F.col("n") <= similar.FEW))
                     .union(similar.many_cells(shared.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "cells")
@@ -107,12 +108,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     sets = settled(_sets(lines.join(compared, "digest").dropDuplicates(["digest"])), "sets")
     near = components(similar.links(cells, sets, similarity)).join(compared, F.col("node") == F.col("id"))
     # Eight bytes name a component of near copies, sixteen a line that has exact copies only.
-    root = F.unhex(F.lpad(F.hex("root"), 16, "0"))
-    rooted = (lines.select("doc_id", "line_no", "digest").join(if_small(settled(near.select("digest", root.alias("root")), "near")), "digest", "left")
-              .select("doc_id", "line_no", F.coalesce("root", "digest").alias("root")))
-    kept = (rooted.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line_no")).alias("kept"))
-            .where("n > 1").select("root", "kept"))
-    return rooted.join(if_small(settled(kept, "kept")), "root").where(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no")
+    near = near.select("digest", F.unhex(F.lpad(F.hex("root"), 16, "0")).alias("root"))
+    groups = (texts.where("copies > 1").select("digest").join(near, "digest", "full")
+              .select("digest", F.coalesce("root", "digest").alias("root")))
+    repeated = settled(lines.select("doc_id", "line_no", "digest").join(if_small(settled(groups, "groups")), "digest")
+                       .select("doc_id", "line_no", "root"), "repeated")
+    kept = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))
+    return repeated.join(if_small(settled(kept, "kept")), "root").where(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no")
 
 
 def line_dedup(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
