@@ -86,13 +86,14 @@ def _link_counts(members: DataFrame, sets: DataFrame, similarity: float) -> Data
 
     def count(batches):
         for table in similar.by_cell(batches):
-            here, everyone = similar.Sets(table), np.arange(len(table))
-            own, copies = table.column("own").to_numpy(), table.column("copies").to_numpy()
-            meetings = max(1, table.column("chunks")[0].as_py() - 1)
-            counts = np.zeros(len(table))
-            for i in everyone:
-                near = here.near(i, everyone[everyone != i], similarity)
-                counts[i] = (copies[near] / np.where(own[near] == own[i], meetings, 1)).sum()
+            here, counts = similar.Sets(table), np.zeros(len(table))
+            own, copies, chunks = (table.column(name).to_numpy() for name in ("own", "copies", "chunks"))
+            for cell in here.cells:
+                meetings = max(1, chunks[cell[0]] - 1)
+                for i in cell:
+                    others = cell[cell != i]
+                    near = others[here.near(i, others, similarity)]
+                    counts[i] = (copies[near] / np.where(own[near] == own[i], meetings, 1)).sum()
             yield pa.RecordBatch.from_arrays([table.column("id").combine_chunks(), pa.array(counts)], ["id", "n"])
 
     kind = members.schema["id"].dataType.simpleString()

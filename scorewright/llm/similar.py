@@ -41,7 +41,7 @@ def many_cells(members: DataFrame, chunk: int = CHUNK) -> DataFrame:
 
 
 def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each ``cell``, from batches in order of cell; holds one batch and one cell."""
+    """Tables of whole cells, from batches in order of ``cell``; holds one batch and one cell."""
     rest = None
     for batch in batches:
         if not batch.num_rows:
@@ -49,55 +49,56 @@ def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
         cell = table.column("cell").to_numpy()
-        ends = np.flatnonzero(cell[1:] != cell[:-1]) + 1
-        for start, end in zip([0, *ends[:-1]], ends):
-            yield table.slice(start, end - start)
-        rest = table.slice(ends[-1] if len(ends) else 0)
+        last = int(np.flatnonzero(cell != cell[-1])[-1]) + 1 if cell[0] != cell[-1] else 0
+        if last:
+            yield table.slice(0, last)
+        rest = table.slice(last)
     if rest is not None:
         yield rest
 
 
 class Sets:
-    """The sets of one cell, their items coded from 0."""
+    """The sets of some whole cells, their items coded from 0."""
 
     def __init__(self, table: pa.Table):
         items = table.column("items").combine_chunks()
         offsets = items.offsets.to_numpy()
         self.starts, self.sizes = offsets[:-1] - offsets[0], np.diff(offsets)
         self.codes = np.unique(items.flatten().to_numpy(), return_inverse=True)[1]
-        self.mark = np.zeros(self.codes.max() + 1, bool)
-
-    def __len__(self) -> int:
-        return len(self.sizes)
+        self.mark = np.zeros(self.codes.max(initial=0) + 1, bool)
+        cell = table.column("cell").to_numpy()
+        bounds = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        self.cells = [np.arange(start, end) for start, end in zip(bounds, bounds[1:])]
 
     def near(self, i: int, others: np.ndarray, similarity: float) -> np.ndarray:
-        """Those of ``others`` whose Jaccard similarity with set ``i`` reaches ``similarity``."""
-        size = self.sizes[i]
-        others = others[(self.sizes[others] >= size * similarity) & (self.sizes[others] * similarity <= size)]
+        """Which of ``others`` have a Jaccard similarity of ``similarity`` or more with set ``i``."""
+        size, sizes = self.sizes[i], self.sizes[others]
+        hits = (sizes >= size * similarity) & (sizes * similarity <= size)
+        others, sizes = others[hits], sizes[hits]
         if not len(others):
-            return others
+            return hits
         own = self.codes[self.starts[i]: self.starts[i] + size]
         self.mark[own] = True
-        sizes = self.sizes[others]
         first = np.cumsum(sizes) - sizes
         picked = self.codes[np.arange(sizes.sum()) + np.repeat(self.starts[others] - first, sizes)]
         common = np.add.reduceat(self.mark[picked], first, dtype=np.int64)
         self.mark[own] = False
-        return others[common >= similarity * (size + sizes - common) - 1e-9]
+        hits[hits] = common >= similarity * (size + sizes - common) - 1e-9
+        return hits
 
 
-def connected(sets: Sets, similarity: float) -> Iterator[tuple[int, int]]:
-    """Links that join all sets which similar pairs join.  Sets that have a link leave the
-    search, so a group of near copies costs one comparison each."""
-    waiting = np.arange(len(sets))
+def connected(sets: Sets, waiting: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that join all sets of a cell which similar pairs join.  Sets that have a link leave
+    the search, so a group of near copies costs one comparison each."""
     while len(waiting) > 1:
         reached, waiting = [waiting[0]], waiting[1:]
         while reached and len(waiting):
             i = reached.pop()
-            found = sets.near(i, waiting, similarity)
-            yield from ((i, j) for j in found)
-            reached.extend(found)
-            waiting = np.setdiff1d(waiting, found, assume_unique=True) if len(found) else waiting
+            hits = sets.near(i, waiting, similarity)
+            if hits.any():
+                found, waiting = waiting[hits], waiting[~hits]
+                yield from ((i, j) for j in found)
+                reached.extend(found)
 
 
 def with_items(cells: DataFrame, sets: DataFrame) -> DataFrame:
@@ -109,8 +110,8 @@ def links(cells: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that join the ids of all pairs in a cell whose sets reach ``similarity``."""
     def find(batches):
         for table in by_cell(batches):
-            ids = table.column("id")
-            pairs = list(connected(Sets(table), similarity)) if len(table) > 1 else []
+            ids, here = table.column("id"), Sets(table)
+            pairs = [pair for cell in here.cells for pair in connected(here, cell, similarity)]
             if pairs:
                 a, b = np.array(pairs).T
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)).combine_chunks(), ids.take(pa.array(b)).combine_chunks()], ["a", "b"])
