@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,11 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# A text holding none of these strings holds no licence statement.
-KEYWORDS = ("licen", "gpl", "cc  ", "creative", "commons", "copyright", "rights", "domain", "gnu", "spdx",
-            "apache", "mozilla", "bsd", "unlicense", "warranty", "wtfpl")
-
 LICENCE = "licen[cs]e"
 VERSION = "(?:version |v |ver |v)?"
 
-# Names with versions: keyword, label, pattern of the name, versions as words.
+# Names with versions: keyword, label, pattern of the name, versions as words.  A keyword is part of
+# every text that its pattern matches, between words with two spaces.
 VERSIONED = (
     ("affero", "agpl", f"(?:gnu )?affero general public {LICENCE}", ("1", "3")),
     ("lesser", "lgpl", f"(?:gnu )?lesser general public {LICENCE}", ("2 1", "3")),
@@ -31,7 +30,7 @@ VERSIONED = (
     ("gpl", "gpl", "(?:gnu )?gpl", ("1", "2", "3")),
     ("apache", "apache", f"apache(?: software)?(?: {LICENCE})?", ("1", "1 1", "2")),
     ("mozilla", "mpl", f"mozilla public {LICENCE}", ("1", "1 1", "2")),
-    ("mpl", "mpl", "mpl", ("1", "1 1", "2")),
+    (" mpl ", "mpl", "mpl", ("1", "1 1", "2")),
     ("eclipse", "epl", f"eclipse public {LICENCE}", ("1", "2")),
     ("european", "eupl", f"european union public {LICENCE}", ("1", "1 1", "1 2")),
     ("development", "cddl", f"common development and distribution {LICENCE}", ("1", "1 1")),
@@ -60,11 +59,11 @@ CLAUSE_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 # Names without versions: keyword, label, pattern.
 NAMED = (
     ("mit", "mit", f"(?:the |under |an )?mit {LICENCE}"),
-    ("permission", "mit", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("clause", "bsd-2", "(?:2|two) clause(?: simplified)? bsd|bsd (?:2|two) clause|simplified bsd"),
-    ("clause", "bsd-3", "(?:3|three) clause(?: new| revised)? bsd|bsd (?:3|three) clause|(?:new|revised) bsd"),
-    ("clause", "bsd-4", "(?:4|four) clause bsd|bsd (?:4|four) clause|original bsd"),
-    ("redistributions", "bsd", "redistributions? (?:of|in) source code must retain the above copyright notice"),
+    ("hereby", "mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsd", "bsd-2", "(?:2|two) clause(?: simplified)? bsd|bsd (?:2|two) clause|simplified bsd"),
+    ("bsd", "bsd-3", "(?:3|three) clause(?: new| revised)? bsd|bsd (?:3|three) clause|(?:new|revised) bsd"),
+    ("bsd", "bsd-4", "(?:4|four) clause bsd|bsd (?:4|four) clause|original bsd"),
+    ("redistribution", "bsd", "redistributions? (?:of|in) source code must retain the above copyright notice"),
     ("bsd", "bsd", f"(?:0bsd|bsd(?: style)? {LICENCE})"),
     ("isc", "isc", f"isc {LICENCE}"),
     ("zlib", "zlib", f"zlib(?: libpng)? {LICENCE}"),
@@ -72,7 +71,7 @@ NAMED = (
     ("unencumbered", "unlicense", "free and unencumbered software released into the public domain"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("zero", "cc0", "creative commons zero"),
+    ("creative", "cc0", "creative commons zero"),
     ("domain", "public-domain", "(?:in|into|to) the public domain|public domain dedication"),
     ("reserved", "all-rights-reserved", "all rights reserved"),
     ("proprietary", "proprietary", f"proprietary(?: and confidential| software {LICENCE}| {LICENCE})"),
@@ -96,10 +95,10 @@ def rules() -> list[tuple[str, str, str, float]]:
         for v in CLAUSE_VERSIONS:
             tag = f"{label}-{v.replace(' ', '.')}"
             found.append(("creative", tag, f"creative commons {long}(?: {LICENCE})? {VERSION}{v}(?: international| unported| generic)?", 1.0))
-            found.append(("cc", tag, f"cc {short} {VERSION}{v}", 1.0))
+            found.append(("cc  by", tag, f"cc {short} {VERSION}{v}", 1.0))
             found.append(("creativecommons", tag, f"creativecommons org licenses {short} {v}", 1.0))
         found.append(("creative", label, f"creative commons {long}", 0.9))
-        found.append(("cc", label, f"cc {short}", 0.9))
+        found.append(("cc  by", label, f"cc {short}", 0.9))
     found += [(keyword, label, pattern, 0.9) for keyword, label, pattern in NAMED]
     found += [(keyword, label, name, 0.8) for keyword, label, name, _ in VERSIONED if label != "apache"]
     found.append(("apache", "apache", f"apache(?: software)? {LICENCE}", 0.8))
@@ -108,6 +107,17 @@ def rules() -> list[tuple[str, str, str, float]]:
     return found
 
 
+def keywords() -> list[str]:
+    """Strings of which every text with a licence statement holds one."""
+    found = set()
+    for keyword, _, pattern, _ in rules():
+        fixed = pattern
+        while "(" in fixed:  # what is left stands in every match, unless it has alternatives
+            fixed = re.sub(r"\([^()]*\)\??", "", fixed)
+        found.add("licen" if LICENCE in fixed and "|" not in fixed else keyword)
+    return sorted(k for k in found if not any(other != k and other in k for other in found))
+
+
 def spaced(text: Column) -> Column:
     """The words of a text, each between two spaces of its own: `` a  b  c ``.
 
@@ -162,7 +172,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
         lasts.append(F.when(found, F.col("n_words") - _n_words(F.substring_index("words", sought, -1)) - len(phrase.split())))
         labels.append(F.when(found, F.lit(label)))
     any_keyword = F.lit(False)
-    for keyword in KEYWORDS:
+    for keyword in keywords():
         any_keyword = any_keyword | F.contains("words", F.lit(keyword))
     scanned = words.select(
         "doc_id", "n_words", sum(places[1:], places[0]).alias("n_base"),

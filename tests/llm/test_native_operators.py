@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -86,6 +87,33 @@ def test_longer_statement_covers_shorter(spark):
         1: "cc-by-nc-sa-4.0", 2: "cc-by-4.0,gpl-2"}
 
 
+def phrases(pattern: str) -> set[str]:
+    """The texts that a licence pattern matches."""
+    pattern = pattern.replace("[cs]", "(?:c|s)").replace("s?", "(?:s)?").replace("[^ ]+", "some")
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return set(pattern.split("|"))
+    options = group[1].split("|") + [""] * len(group[2])
+    return {text for option in options for text in phrases(pattern[:group.start()] + option + pattern[group.end():])}
+
+
+def test_each_licence_phrase_alone_is_found(spark):
+    pick, rules = random.Random(2), license_scan.rules()
+    texts = {"under MPL 2.0": "mpl-2", "CC0 1.0 Universal": "cc0", "Proprietary and confidential": "proprietary", "Simplified BSD": "bsd-2",
+             "New BSD": "bsd-3", "Revised BSD": "bsd-3", "Original BSD": "bsd-4",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+             "Redistribution of source code must retain the above copyright notice": "bsd"}
+    for _, _, pattern, _ in rules:
+        found = sorted(phrases(pattern))
+        for text in pick.sample(found, min(len(found), 4)):
+            # The first rule whose pattern covers the whole phrase names it.
+            texts.setdefault(text, next(label for _, label, p, _ in rules if re.fullmatch(p, text)))
+    got = {r.doc_id: r for r in license_scan.license_scan(documents(spark, list(enumerate(texts)))).collect()}
+    lost = [(text, label, got[i].labels) for i, (text, label) in enumerate(texts.items())
+            if label not in got[i].labels.split(",") or not got[i].score]
+    assert not lost
+
+
 def test_odd_and_empty_tables(spark):
     for scan in (exact_dedup.exact_dedup, license_scan.license_scan):
         assert scan(documents(spark, [])).count() == 0
