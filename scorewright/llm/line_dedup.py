@@ -13,8 +13,8 @@ from scorewright.llm.tables import if_small, settled
 from scorewright.session import ship_package
 
 SIMILARITY = 0.8
-SHINGLE_CHARS = 10
-BANDS, ROWS = 8, 3  # a pair at the similarity shares a band with a chance of 99.7 %
+SHINGLE_CHARS = 5
+BANDS, ROWS = 15, 5  # a pair at the similarity shares a band with a chance of 99.7 %
 PIECE = 1 << 19  # characters hashed at once, so that the arrays stay in the processor's cache
 
 
@@ -65,48 +65,81 @@ def _pieces(lines: list[str]):
 
 
 def _sketched(lines: DataFrame) -> DataFrame:
-    """``digest, bands`` of each line."""
+    """``digest, bands`` of each line; a line too short for a shingle has no bands."""
     def make(batches):
         for batch in batches:
             if batch.num_rows:
-                keys = np.concatenate([_bands(piece) for piece in _pieces(batch.column("line").to_pylist())])
-                ends = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
+                found = batch.column("line").to_pylist()
+                long = [len(line) >= SHINGLE_CHARS for line in found]
+                keys = np.concatenate([np.empty((0, BANDS), np.int64), *map(_bands, _pieces([line for line, fits in zip(found, long) if fits]))])
+                ends = pa.array(np.cumsum([0, *long], dtype=np.int32) * np.int32(BANDS))
                 yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], ["digest", "bands"])
 
     return lines.select("digest", "line").mapInArrow(make, "digest binary, bands array<bigint>")
 
 
-def _sets(lines: DataFrame) -> DataFrame:
-    """``id, items``: the hashes of each line's shingles."""
+def _distinct(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each line, one line after the other, and the line of each."""
+    h, bounds = _hashes(lines)
+    starts, ends = bounds[::2], bounds[1::2]
+    sizes = ends - starts
+    at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    both = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), sizes) | h[at]
+    both.sort()
+    both = both[np.append(True, both[1:] != both[:-1])]
+    return both.astype(np.uint32), (both >> np.uint64(32)).astype(np.int64)
+
+
+def _parities(lines: DataFrame) -> DataFrame:
+    """``id, size, bits``: the number of each line's shingles and their parities for ``promising``."""
     def make(batches):
         for batch in batches:
-            found = []
-            for line in batch.column("line").to_pylist():
-                h, (start, end) = _hashes([line])
-                found.append(np.unique(h[start:end]).view(np.int32))
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [np.empty(0, np.int32)])))], ["id", "items"])
+            at = 0
+            for piece in _pieces(batch.column("line").to_pylist()):
+                items, line = _distinct(piece)
+                ends = pa.array(np.arange(len(piece) + 1, dtype=np.int32) * similar.WORDS)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("id").slice(at, len(piece)), pa.array(np.bincount(line, minlength=len(piece)).astype(np.int32)),
+                    pa.ListArray.from_arrays(ends, pa.array(similar.parities(items, line, len(piece))))], ["id", "size", "bits"])
+                at += len(piece)
+
+    return lines.select("id", "line").mapInArrow(make, "id bigint, size int, bits array<bigint>").dropDuplicates(["id"])
+
 
-    return lines.select("id", "line").mapInArrow(make, "id bigint, items array<int>")
+def _with_shingles(table: pa.Table) -> pa.Table:
+    """``table`` with ``items``, the hashes of each line's shingles."""
+    items, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+    for piece in _pieces(table.column("line").to_pylist()):
+        found, line = _distinct(piece)
+        items.append(found)
+        sizes.append(np.bincount(line, minlength=len(piece)))
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return table.append_column("items", pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(items).view(np.int32))))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that repeats another one and is not the one kept.
 
-    Lines, in lower case, match when the sets of their ten-character shingles have a Jaccard
+    Lines, in lower case, match when the sets of their five-character shingles have a Jaccard
     similarity of ``similarity`` or more; chains of matches form a component, of which the line
-    with the smallest document and number stays.  Lines under ten characters never match."""
+    with the smallest document and number stays.  Lines under five characters match when
+they are equal; blank ones of that length part paragraphs and stay."""
     ship_package(docs.sparkSession)
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-             .where(F.length("line") >= SHINGLE_CHARS).withColumn("digest", F.unhex(F.md5("line"))))
+             .where((F.length("line") >= SHINGLE_CHARS) | F.rlike("line", F.lit(r"\S"))).withColumn("digest", F.unhex(F.md5("line"))))
     texts = settled(_sketched(lines).groupBy("digest", "bands").agg(F.count(F.lit(1)).alias("copies"))
                     .withColumn("id", F.monotonically_increasing_id()), "lines")
-    shared = settled(similar.crowded(texts.select("id", F.explode("bands").alias("key"))), "bands")
-    cells = settled(similar.few_cells(shared.where(F.col("n") <= similar.FEW))
-                    .union(similar.many_cells(shared.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "cells")
-    compared = if_small(settled(texts.select("digest", "id").join(cells.select("id").distinct(), "id"), "compared"))
-    sets = settled(_sets(lines.join(compared, "digest").dropDuplicates(["digest"])), "sets")
-    near = components(similar.links(cells, sets, similarity)).join(compared, F.col("node") == F.col("id"))
+    keys = texts.select("id", F.explode("bands").alias("key"))
+    sizes = settled(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sizes")
+    shared = settled(keys.join(if_small(sizes), "key"), "bands")
+    met = settled(similar.few_cells(shared.where(F.col("n") <= similar.FEW))
+                  .union(similar.many_cells(shared.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "met")
+    sharing = if_small(settled(texts.select("digest", "id").join(met.select("id").distinct(), "id"), "sharing"))
+    cells = settled(similar.promising(met, _parities(lines.join(sharing, "digest")), similarity), "cells")
+    compared = if_small(settled(sharing.join(cells.select("id").distinct(), "id").select("digest", "id"), "compared"))
+    # Lines take a fraction of the room of their shingles, which are cut where they are compared.
+    sets = settled(lines.join(compared, "digest").dropDuplicates(["digest"]).select("id", "line"), "sets")
+    near = components(similar.links(cells, sets, similarity, _with_shingles)).join(compared, F.col("node") == F.col("id"))
     # Eight bytes name a component of near copies, sixteen a line that has exact copies only.
     near = near.select("digest", F.unhex(F.lpad(F.hex("root"), 16, "0")).alias("root"))
     groups = (texts.where("copies > 1").select("digest").join(near, "digest", "full")

@@ -5,7 +5,7 @@ of a key are dealt to cells of bounded size, each checked by one task at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from scorewright.llm.tables import settled
 
 FEW = 64  # members of a key that are compared at once
 CHUNK = 2048  # members in each half of a large key's cells
+WORDS = 8  # 64-bit words of parities kept of a set
 
 
 def crowded(members: DataFrame) -> DataFrame:
@@ -106,11 +107,50 @@ def with_items(cells: DataFrame, sets: DataFrame) -> DataFrame:
     return cells.join(sets, "id").repartition("cell").sortWithinPartitions("cell")
 
 
-def links(cells: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join the ids of all pairs in a cell whose sets reach ``similarity``."""
+def parities(items: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Whether each of 64 * WORDS slots, to which 32-bit hashes are dealt, holds an odd number of
+    the ``items`` of a set, for the sets 0 to ``n`` that ``owner`` names.  An item that only one of
+    two sets has changes one slot, so two sets differ in at least as many items as slots."""
+    slots = owner * (64 * WORDS) + items % np.uint32(64 * WORDS)
+    return np.packbits((np.bincount(slots, minlength=n * 64 * WORDS) & 1).astype(bool)).view(np.int64)
+
+
+def promising(cells: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """``cells`` (cell, id) without the members that the ``sketches`` (id, size, bits) show to be
+    similar to no other one of their cell; no similar pair is lost.  Cells left with the same
+    members become one."""
+    share = (1 - similarity) / (1 + similarity)  # of both sizes, that similar sets differ in at most
+
+    def find(batches):
+        for table in by_cell(batches):
+            cell, ids, size = (table.column(name).to_numpy() for name in ("cell", "id", "size"))
+            bits = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
+            near, left, step = np.zeros(len(cell), bool), np.arange(len(cell)), 0
+            while len(left):
+                step += 1
+                left = left[left + step < len(cell)]
+                left = left[cell[left] == cell[left + step]]
+                a = left[~(near[left] & near[left + step])]
+                apart = np.bitwise_count(bits[a] ^ bits[a + step]).sum(1)
+                a = a[apart <= share * (size[a] + size[a + step]) + 1e-6]
+                near[a] = near[a + step] = True
+            if near.any():
+                cell, ids = cell[near], ids[near]
+                mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+                mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+                first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+                names = np.repeat(np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first), np.diff(np.append(first, len(cell))))
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(ids)], ["cell", "id"])
+
+    return with_items(cells, sketches).mapInArrow(find, "cell bigint, id bigint").distinct()
+
+
+def links(cells: DataFrame, sets: DataFrame, similarity: float, read: Callable[[pa.Table], pa.Table] | None = None) -> DataFrame:
+    """Links (a, b) that join the ids of all pairs in a cell whose sets reach ``similarity``.
+    ``read`` adds the ``items`` to tables of ``sets`` that come without."""
     def find(batches):
         for table in by_cell(batches):
-            ids, here = table.column("id"), Sets(table)
+            ids, here = table.column("id"), Sets(read(table) if read else table)
             pairs = [pair for cell in here.cells for pair in connected(here, cell, similarity)]
             if pairs:
                 a, b = np.array(pairs).T

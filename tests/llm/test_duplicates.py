@@ -76,15 +76,17 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, few, chunk):
 def test_repeated_lines(spark):
     line = "This made-up footer line closes each of the pages, year after year."
     rows = [(1, f"first page\n{line}"), (2, f"{line}\nsecond page body"), (3, f"{line[:-1]}!\n\nthird"),
-            (4, line.upper()), (5, None), (6, "short\nshort"), (7, f"{line}\n{line}\nkept as well, this one")]
+            (4, line.upper()), (5, None), (6, "short\nshort"), (7, f"{line}\n{line}\nkept as well, this one"),
+            (8, "un.\n\n \n \nUn.\n\nun"), (9, "un.\nOne letter differs in this made-up line of sixty characters."),
+            (10, "One letter differs in this made-up lime of sixty characters.")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.line_dedup(documents(spark, rows)).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("second page body", 1), 3: ("\nthird", 1), 4: ("", 1), 5: (None, 0), 6: ("short\nshort", 0),
-                   7: ("kept as well, this one", 2)}
+    assert got == {1: (rows[0][1], 0), 2: ("second page body", 1), 3: ("\nthird", 1), 4: ("", 1), 5: (None, 0), 6: ("short", 1),
+                   7: ("kept as well, this one", 2), 8: ("un.\n\n \n \n\nun", 1), 9: (rows[8][1][4:], 1), 10: ("", 1)}
 
 
 def test_repeated_lines_equal_brute_force(spark):
     rows = near_copies(5, 10, 6, 2)
-    grams = {i: {text[k: k + 10] for k in range(len(text) - 9)} for i, text in rows}
+    grams = {i: {text[k: k + 5] for k in range(len(text) - 4)} for i, text in rows}
     links = [(a, b) for a in grams for b in grams if a < b and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
     roots = joined(grams, links)
     got = {r.doc_id for r in line_dedup.line_dedup(documents(spark, rows)).where("lines_dropped = 0").collect()}
