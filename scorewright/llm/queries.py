@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewright.llm.collocations import collocations
 from scorewright.llm.decontamination import contaminated
 from scorewright.llm.exact_dedup import exact_dedup
 from scorewright.llm.jaccard_join import jaccard_join
@@ -12,6 +13,7 @@ from scorewright.llm.license_scan import license_scan
 from scorewright.llm.line_dedup import line_dedup
 from scorewright.llm.packing import pack
 from scorewright.llm.page_text import main_text
+from scorewright.llm.repeated_passages import without_repeated_passages
 from scorewright.llm.secret_scan import secret_scan
 
 
@@ -62,3 +64,13 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return pack(table(spark, sf_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most telling fixed phrases of each language."""
+    return collocations(table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What removing passages of earlier documents leaves of each document."""
+    return without_repeated_passages(table(spark, sf_dir, "documents")).drop("kept")
