@@ -5,9 +5,9 @@ support in all of them reaches its ``SHARDS``-th part in one.  So each shard is
 support, the phrases frequent in any shard are united, and their occurrences in all texts are counted
 exactly (partitioning by Savasere, Omiecinski and Navathe, 1995).
 
-Shards grow with the input and are counted by many tasks each, which add up their own texts first.  What
-later passes need of earlier ones, the words and phrases still in question, travels as a table of bits of
-fixed size.  It may let others through, which are then counted in vain, but loses none.
+Shards grow with the input and are counted by many tasks each.  They are mined for words, then for pairs of
+frequent words, then for longer phrases of frequent pairs.  What is frequent so far travels as a table of bits
+of fixed size.  It may let other phrases through, which are then counted in vain, but loses none.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.llm.packed import byte_columns, from_byte_columns, packed, unpacked
 from scorewright.llm.tables import if_small, settled
 from scorewright.llm.words import FACTOR, mixed
 from scorewright.session import ship_package
@@ -30,13 +31,15 @@ SUPPORT = 100
 SHARDS = 8
 LONGEST = 5
 BEST = 2000
-SLICE = 8_000_000  # bytes of text that a task counts at once
-FILTER_BITS = 1 << 27  # 16 MB, whatever the input
-CHUNK_BITS = 1 << 19
+SLICE = 4_000_000  # bytes of text that a task counts at once
+CELL = 16_000_000  # bytes of a shard's text whose phrases are added up together, on average
+CODE_BITS = 48  # of a phrase's hash while shards are mined
+TABLE_BITS = 27  # 16 MB, whatever the input
+CHUNK_BITS = 19
 
-BLANK, BREAK = 1, 2
+BREAK = 2
 KIND = np.zeros(256, np.uint8)
-KIND[list(b" \t")] = BLANK
+KIND[list(b" \t")] = 1
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"): ord("Z") + 1] += 32
@@ -47,8 +50,9 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
     held: dict[str, list[bytes]] = {}
     size = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            held.setdefault(lang, []).append(text)
+        for lang, text in zip(batch["lang"], batch["text"]):
+            text = text.as_py()
+            held.setdefault(lang.as_py(), []).append(text)
             size += len(text)
             if size >= SLICE:
                 yield from held.items()
@@ -69,107 +73,121 @@ def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 
 def _codes(lang: str, words: list[bytes]) -> np.ndarray:
-    """Hashes of the words of a language, as Spark's ``xxhash64(lang, word)`` gives them."""
-    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    """Hashes of the words of a language."""
+    seed = xxhash.xxh64_intdigest(lang.encode())
     return np.array([xxhash.xxh64_intdigest(word, seed) for word in words], np.uint64)
 
 
-def _holds(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    at = codes % np.uint64(FILTER_BITS)
-    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
-def _phrases(codes: np.ndarray, piece: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, where phrases of ``known`` words start, and their hashes."""
-    starts = np.flatnonzero(known)
-    hashes = codes[starts]
-    for length in range(2, LONGEST + 1):
-        last = starts + length - 1
+def _holds(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    at = (codes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return (known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+
+
+def _phrases(codes: np.ndarray, piece: np.ndarray, known: np.ndarray, sizes: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of the sizes, where phrases start whose shorter parts are ``known`` (words, then pairs), and
+    their hashes."""
+    starts, hashes = np.arange(len(codes)), codes
+    for size in range(1, sizes.stop):
+        if size in sizes:
+            yield size, starts, hashes
+        if size + 1 == sizes.stop:
+            return
+        if size <= 2:
+            keep = _holds(known, hashes)
+            starts, hashes = starts[keep], hashes[keep]
+            fits = np.zeros(len(codes), bool)
+            fits[starts] = True
+        last = starts + size
         go = last < len(codes)
-        go[go] = (piece[last[go]] == piece[starts[go]]) & known[last[go]]
-        starts, hashes = starts[go], mixed(hashes[go] * FACTOR + codes[last[go]])
-        yield length, starts, hashes
-
+        go[go] = (piece[last[go]] == piece[starts[go]]) & fits[last[go] - (size > 1)]
+        starts, last = starts[go], last[go]
+        hashes = mixed(hashes[go] * FACTOR + codes[last])
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, texts in _slices(batches):
-        words, found, _ = _words(texts)
-        if words:
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words)), pa.array(words, pa.string()), pa.array(np.bincount(found))],
-                                             names=["lang", "phrase", "n"])
 
-
-def _mine(frequent) -> Callable:
-    """Phrases of frequent words, by hash, with their number in a slice of a shard."""
+def _mine(known, sizes: range, cells: int) -> Callable:
+    """The phrases of a slice by hash, and how often each occurs there: one row per cell of its shard."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
         for lang, texts in _slices(batches):
             words, found, piece = _words(texts)
-            codes = _codes(lang, words)
-            known = _holds(frequent.value, codes)[found]
-            for _, _, hashes in _phrases(codes[found], piece, known):
-                phrases, n = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard)), pa.array(phrases.view(np.int64)), pa.array(n)],
-                                                 names=["shard", "code", "n"])
+            for _, _, hashes in _phrases(_codes(lang, words)[found], piece, known.value, sizes):
+                codes, n = np.unique(hashes >> np.uint64(64 - CODE_BITS), return_counts=True)
+                edges = np.searchsorted(codes, np.arange(cells + 1, dtype=np.uint64) * np.uint64((1 << CODE_BITS) // cells + 1))
+                for cell, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+                    steps = byte_columns(np.diff(codes[low:high], prepend=np.uint64(0)))
+                    yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": cell, "phrases": packed(steps, byte_columns(n[low:high]))}])
 
     return mine
 
 
-def _count_phrases(frequent, candidates) -> Callable:
-    """Candidate phrases with their number in a slice."""
+def _frequent(least: int) -> Callable:
+    """The places in the table of bits of the phrases that a shard holds at least ``least`` times."""
+
+    def frequent(cell: pa.Table) -> pa.Table:
+        held = [unpacked(phrases) for phrases in cell["phrases"].to_pylist()]
+        codes = np.concatenate([np.cumsum(from_byte_columns(steps, np.uint64)) for steps, _ in held])
+        order = np.argsort(codes)
+        codes, n = codes[order], np.concatenate([from_byte_columns(n, np.int64) for _, n in held])[order]
+        first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+        codes = codes[first][np.add.reduceat(n, first) >= least] if len(first) else codes
+        return pa.table({"bit": np.unique(codes >> np.uint64(CODE_BITS - TABLE_BITS)).astype(np.int64)})
+
+    return frequent
+
+
+def _count(known) -> Callable:
+    """The known phrases of a slice, single words included, with their numbers; null for all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _slices(batches):
             words, found, piece = _words(texts)
-            codes = _codes(lang, words)
-            known = _holds(frequent.value, codes)[found]
-            for length, starts, hashes in _phrases(codes[found], piece, known):
-                starts = starts[_holds(candidates.value, hashes)]
+            yield _counted(lang, [None], [len(found)])
+            for size, starts, hashes in _phrases(_codes(lang, words)[found], piece, known.value, range(1, LONGEST + 1)):
+                starts = starts[_holds(known.value, hashes)]
                 same = found[starts]
-                for k in range(1, length):
+                for k in range(1, size):
                     same = np.unique(same * len(words) + found[starts + k], return_inverse=True)[1]
                 _, first, n = np.unique(same, return_index=True, return_counts=True)
-                texts_of = [b" ".join([words[w] for w in row]) for row in found[starts[first, None] + np.arange(length)].tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(texts_of, pa.string()), pa.array(n)],
-                                                 names=["lang", "phrase", "n"])
+                rows = found[starts[first, None] + np.arange(size)].tolist()
+                yield _counted(lang, [b" ".join([words[w] for w in row]) for row in rows], n)
 
     return count
 
 
-def _chunk(codes: pd.DataFrame) -> pd.DataFrame:
-    bits = np.zeros(CHUNK_BITS, np.uint8)
-    bits[codes["bit"].to_numpy() % CHUNK_BITS] = 1
-    return pd.DataFrame({"chunk": [codes["chunk"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+def _counted(lang: str, phrases: list[bytes | None], n) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(n, pa.int64())],
+                                      names=["lang", "phrase", "n"])
 
 
-def _filter(codes: DataFrame):
-    """A table of ``FILTER_BITS`` bits, set where a ``code`` falls, for all tasks."""
-    # A signed code leaves the same rest as an unsigned one, as the table's size is a power of two.
-    bits = codes.select(F.pmod("code", F.lit(FILTER_BITS)).alias("bit")).distinct()
-    chunks = bits.withColumn("chunk", F.floor(F.col("bit") / CHUNK_BITS)).groupBy("chunk").applyInPandas(_chunk, "chunk long, bits binary")
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for chunk, held in chunks.collect():
-        table[chunk * CHUNK_BITS // 8: (chunk + 1) * CHUNK_BITS // 8] = np.frombuffer(held, np.uint8)
-    return codes.sparkSession.sparkContext.broadcast(table)
+def _chunk(places: pd.DataFrame) -> pd.DataFrame:
+    bits = np.zeros(1 << CHUNK_BITS, np.uint8)
+    bits[places["bit"].to_numpy() % len(bits)] = 1
+    return pd.DataFrame({"chunk": [places["chunk"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
-def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:
-    """Words and phrases with their exact numbers: ``lang, phrase, n`` of all single words, and of the phrases
-    of 2 to ``LONGEST`` words that occur at least ``support`` times in a language."""
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts = "lang string, phrase string, n long"
-    words = settled(texts.mapInArrow(_count_words, counts).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "words")
-    frequent = _filter(words.where(F.col("n") >= support).select(F.xxhash64("lang", "phrase").alias("code")))
-    mined = texts.mapInArrow(_mine(frequent), "shard long, code long, n long").groupBy("shard", "code").agg(F.sum("n").alias("n"))
-    candidates = _filter(mined.where(F.col("n") >= -(-support // SHARDS)))
-    phrases = texts.mapInArrow(_count_phrases(frequent, candidates), counts).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return words, settled(phrases.where(F.col("n") >= support), "phrases")
+def _with(known: np.ndarray, places: DataFrame) -> np.ndarray:
+    """The table ``known`` with some more bits set."""
+    known, size = known.copy(), (1 << CHUNK_BITS) // 8
+    chunks = places.withColumn("chunk", F.shiftright("bit", CHUNK_BITS)).groupBy("chunk").applyInPandas(_chunk, "chunk long, bits binary")
+    for chunk, bits in chunks.collect():
+        known[chunk * size: (chunk + 1) * size] |= np.frombuffer(bits, np.uint8)
+    return known
 
 
-def _exact(col: str) -> Column:
-    return F.col(col).cast("decimal(19,0)")
+def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
+    """``lang, phrase, n`` of the phrases of 1 to ``LONGEST`` words that occur at least ``support`` times in a
+    language, counted exactly, and of each language's words together (``phrase`` is null)."""
+    ship_package(docs.sparkSession)
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    cells = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (SHARDS * CELL) + 1
+    known = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
+    for sizes in range(1, 2), range(2, 3), range(3, LONGEST + 1):
+        mined = texts.mapInArrow(_mine(context.broadcast(known), sizes, cells), "shard long, cell long, phrases binary")
+        known = _with(known, mined.groupBy("shard", "cell").applyInArrow(_frequent(-(-support // SHARDS)), "bit long"))
+    counts = texts.mapInArrow(_count(context.broadcast(known)), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return settled(counts.where((F.col("n") >= support) | F.col("phrase").isNull()), "phrases")
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, best: int = BEST) -> DataFrame:
@@ -180,8 +198,9 @@ def collocations(docs: DataFrame, support: int = SUPPORT, best: int = BEST) -> D
     punctuation or lines.  A phrase goes when a longer one holds it each time.  Ties are broken by ``a``, then by
     the phrase's bytes.  Null texts are empty, a null language is ``und``, repeated rows count each time, and an
     empty table gives no row."""
-    words, phrases = frequent_phrases(docs, support)
-    split = phrases.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
+    counted = frequent_phrases(docs, support)
+    parts = counted.where("phrase is not null")
+    split = parts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
 
     def part(start, length) -> Column:
         return F.array_join(F.slice("words", start, length), " ")
@@ -192,11 +211,10 @@ def collocations(docs: DataFrame, support: int = SUPPORT, best: int = BEST) -> D
 
     cut = closed.select("lang", "phrase", F.col("n").alias("a"), "words", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     cut = cut.select("lang", "phrase", "a", "k", part(1, F.col("k")).alias("first"), part(F.col("k") + 1, F.col("size") - F.col("k")).alias("rest"))
-    parts = settled(words.where(F.col("n") >= support).unionByName(phrases), "phrase-parts")
     left = if_small(parts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")))
     right = if_small(parts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")))
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    scored = cut.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(if_small(sizes), "lang").withColumn(
+    sizes = if_small(counted.where("phrase is null").select("lang", "n"))
+    scored = cut.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(sizes, "lang").withColumn(
         "score", F.expr("cast(1000 as decimal(4,0)) * cast(a as decimal(16,0)) * cast(n as decimal(18,0))"
                         " div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))"))
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))

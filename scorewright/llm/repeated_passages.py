@@ -14,24 +14,23 @@ passage that most documents share reaches its cell a few times only.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewright.llm.tables import settled
+from scorewright.llm.packed import byte_columns, from_byte_columns, packed, unpacked
 from scorewright.session import ship_package
 
 WINDOW = 50
 GRAM = 12
 SPAN = WINDOW - GRAM + 1  # q-grams in a window; below 64, so that six bits tell them apart
-SLICE = 8_000_000  # bytes of text that a task works on at once
-CELL = 8_000_000  # bytes of text whose runs one cell receives, on average
+PART = 1_000_000  # bytes of text or of runs that are hashed or sorted at once
+SLICE = 6_000_000  # bytes of text whose repeated runs a task settles itself
+CELL = 6_000_000  # bytes of text whose runs one cell receives, on average
 FIRST = -(1 << 63)  # stands for a null id
 SPARE = bytes(16)  # after a buffer of texts, so that numbers can be read at each place
 
@@ -79,6 +78,15 @@ def _codes(strings: pa.Array) -> np.ndarray:
 def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """The runs of a buffer of texts that stop at ``ends``: text, start, length, place of the least
     q-gram after the start, and its hash.  ``data`` ends with ``SPARE``."""
+    found, begin = [], 0
+    for texts in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // PART)) + 1):
+        text, start, *rest = _runs_of_part(data[begin:], ends[texts] - begin)
+        found.append((text + texts[0], start + begin, *rest))
+        begin = int(ends[texts[-1]])
+    return tuple(np.concatenate(arrays) for arrays in zip(*found))
+
+
+def _runs_of_part(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     size = int(ends[-1])
     grams = _mixed(_at_every_byte(data, size), _at_every_byte(data, size, GRAM - 8))
     places = np.arange(size, dtype=np.uint64) & np.uint64(63)
@@ -94,23 +102,16 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[starts], starts, last - starts + WINDOW, place.astype(np.uint8), gram[starts]
 
 
-def _packed(*arrays) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(arrays, protocol=5))
-
-
-def _unpacked(blob: bytes) -> tuple:
-    return pickle.loads(zstandard.ZstdDecompressor().decompress(blob))
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Texts as (id, copy, offset, bytes), about ``SLICE`` bytes at a time, in order of id.
 
-    A longer text is cut; each part but the last goes on into the next by a window less one byte."""
+    A text of over ``PART`` bytes is cut; each part but the last goes on into the next by a window less one byte."""
     held, size = [], 0
     for batch in batches:
-        for key, copy, text in zip(*(column.to_pylist() for column in batch.columns)):
-            for offset in range(0, max(len(text) - WINDOW + 1, 0), SLICE):
-                part = text[offset: offset + SLICE + WINDOW - 1]
+        for key, copy, text in zip(*batch.columns):
+            key, copy, text = key.as_py(), copy.as_py(), text.as_py()
+            for offset in range(0, max(len(text) - WINDOW + 1, 0), PART):
+                part = text[offset: offset + PART + WINDOW - 1]
                 held.append((key, copy, offset, part))
                 size += len(part)
                 if size >= SLICE:
@@ -120,10 +121,6 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield sorted(held, key=lambda t: t[:3])
 
 
-def _joined(*flags: np.ndarray) -> np.ndarray:
-    return np.logical_or.reduce(flags)
-
-
 def _cut(cells: int):
     """Texts to runs: one row per slice and cell, and the runs that the slice settles itself."""
 
@@ -142,10 +139,10 @@ def _cut(cells: int):
             rows = []
             if known.any():
                 at = np.flatnonzero(known)
-                new = _joined(np.diff(at, prepend=-2) > 1, np.diff(text[at], prepend=-1) > 0)
+                new = (np.diff(at, prepend=-2) > 1) | (np.diff(text[at], prepend=-1) > 0)
                 stop = np.append(np.flatnonzero(new)[1:], len(at)) - 1
                 spans = ids[text[at[new]]], copies[text[at[new]]], begin[at[new]], begin[at[stop]] + lengths[at[stop]]
-                rows.append((int(gram[at[0]] % np.uint64(cells)), True, _packed(*spans)))
+                rows.append((int(gram[at[0]] % np.uint64(cells)), True, packed(*spans)))
             rest = np.flatnonzero(~known)
             cell = (gram[rest] % np.uint64(cells)).astype(np.int64)
             order = np.argsort(cell, kind="stable")
@@ -154,8 +151,8 @@ def _cut(cells: int):
             for low, high in zip(edges, np.append(edges[1:], len(cell))):
                 own = rest[low:high]
                 strings = _strings(data, starts[own], lengths[own])
-                rows.append((int(cell[low]), False, _packed(
-                    np.diff(ids[text[own]], prepend=0), copies[text[own]].astype(np.int32), begin[own].view(np.uint8).reshape(-1, 8).T.copy(),
+                rows.append((int(cell[low]), False, packed(
+                    np.diff(ids[text[own]], prepend=0), copies[text[own]].astype(np.int32), byte_columns(begin[own]),
                     lengths[own].astype(np.int32), place[own], strings.buffers()[2].to_pybytes())))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["cell", "settled", "runs"])
@@ -189,15 +186,31 @@ def _buckets(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places, buckets[places]
 
 
+def _held_before(strings: pa.Array, lengths: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where strings hold windows of strings with a smaller owner: string, start and end there."""
+    ends = np.cumsum(lengths)
+    data = np.frombuffer(strings.buffers()[2].to_pybytes()[: int(ends[-1])] + SPARE, np.uint8)
+    places, buckets = _buckets(data, ends)
+    string = np.searchsorted(ends, places, side="right")
+    earliest = np.full(int(buckets.max(initial=0)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, buckets, owners[string])
+    known = earliest[buckets] < owners[string]
+    places, string = places[known], string[known]
+    new = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (np.diff(string, prepend=-1) > 0))
+    last = np.append(new[1:], len(places))[: len(new)] - 1
+    base = (ends - lengths)[string[new]]
+    return string[new], places[new] - base, places[last] - base + WINDOW
+
+
 def _match(cell: pa.Table) -> pa.Table:
     """The spans of a cell's runs that an earlier document holds."""
-    done = [_unpacked(blob) for blob, is_done in zip(cell["runs"].to_pylist(), cell["settled"].to_pylist()) if is_done]
-    blobs = [_unpacked(blob) for blob, is_done in zip(cell["runs"].to_pylist(), cell["settled"].to_pylist()) if not is_done]
+    done = [unpacked(blob) for blob, is_done in zip(cell["runs"].to_pylist(), cell["settled"].to_pylist()) if is_done]
+    blobs = [unpacked(blob) for blob, is_done in zip(cell["runs"].to_pylist(), cell["settled"].to_pylist()) if not is_done]
     found = [list(spans) for spans in done]
     if blobs:
         ids = np.concatenate([np.cumsum(b[0]) for b in blobs])
         copies = np.concatenate([b[1] for b in blobs])
-        begin = np.concatenate([b[2].T.copy().view(np.int64).ravel() for b in blobs])
+        begin = np.concatenate([from_byte_columns(b[2], np.int64) for b in blobs])
         lengths = np.concatenate([b[3] for b in blobs]).astype(np.int64)
         place = np.concatenate([b[4] for b in blobs]).astype(np.int64)
         data = np.frombuffer(b"".join([b[5] for b in blobs]) + SPARE, np.uint8)
@@ -209,33 +222,26 @@ def _match(cell: pa.Table) -> pa.Table:
         found.append([ids[known], copies[known], begin[known], begin[known] + lengths[known]])
 
         # Of each distinct run one is left, in its earliest document.  It may still share windows with others.
+        holders = np.flatnonzero(~known)
+        holders = holders[np.argsort(codes[holders], kind="stable")]
         sample = np.zeros(len(first), np.int64)
         sample[codes] = np.arange(len(codes))
         at = starts[sample] + place[sample]
         gram = _mixed(_at_every_byte(data, len(data) - 7)[at], _at_every_byte(data, len(data) - 7)[at + GRAM - 8])
         _, inverse, counts = np.unique(gram, return_inverse=True, return_counts=True)
-        sample = sample[counts[inverse] > 1]
-        if len(sample):
-            strings = _strings(data, starts[sample], lengths[sample])
-            ends = np.cumsum(lengths[sample])
-            places, bucket = _buckets(np.frombuffer(strings.buffers()[2].to_pybytes()[: int(ends[-1])] + SPARE, np.uint8), ends)
-            string = np.searchsorted(ends, places, side="right")
-            owner = first[codes[sample]]
-            earliest = np.full(int(bucket.max(initial=0)) + 1, np.iinfo(np.int64).max)
-            np.minimum.at(earliest, bucket, owner[string])
-            known = earliest[bucket] < owner[string]
-            places, string = places[known], string[known]
-            new = _joined(np.diff(places, prepend=-2) > 1, np.diff(string, prepend=-1) > 0)
-            stop = np.append(np.flatnonzero(new)[1:], len(places))[: new.sum()] - 1
-            base = (ends - lengths[sample])[string[new]]
-            spans = codes[sample][string[new]], places[new] - base, places[stop] - base + WINDOW
+        shared = np.flatnonzero(counts[inverse] > 1)
+        shared = shared[np.argsort(inverse[shared], kind="stable")]
+        sample, gram = sample[shared], inverse[shared]
+        # All runs with one q-gram are compared together, and as many q-grams at once as make up a part.
+        part = (np.cumsum(lengths[sample]) // PART)[np.searchsorted(gram, gram)]
+        for own in np.split(sample, np.flatnonzero(np.diff(part)) + 1) if len(sample) else ():
+            string, start, stop = _held_before(_strings(data, starts[own], lengths[own]), lengths[own], first[codes[own]])
             # The earliest document may hold the run several times.
-            holders = np.flatnonzero(ids == first[codes])
-            holders = holders[np.argsort(codes[holders], kind="stable")]
-            low, high = (np.searchsorted(codes[holders], spans[0], side=s) for s in ("left", "right"))
+            code = codes[own][string]
+            low, high = (np.searchsorted(codes[holders], code, side=s) for s in ("left", "right"))
             times = high - low
-            own = holders[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-            found.append([ids[own], copies[own], begin[own] + np.repeat(spans[1], times), begin[own] + np.repeat(spans[2], times)])
+            at = holders[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            found.append([ids[at], copies[at], begin[at] + np.repeat(start, times), begin[at] + np.repeat(stop, times)])
     columns = [np.concatenate(c) for c in zip(*found)]
     return pa.table([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2]), pa.array(columns[3])],
                     names=["id", "copy", "start", "stop"])
@@ -244,7 +250,7 @@ def _match(cell: pa.Table) -> pa.Table:
 def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for their way to their spans."""
     for batch in batches:
-        texts = pa.array([_packed(text) for text in batch["text"].to_pylist()], pa.binary())
+        texts = pa.array([packed(text) for text in batch["text"].to_pylist()], pa.binary())
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
@@ -263,7 +269,7 @@ def _remains(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, byte
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_remains(*_unpacked(text), spans) for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
+        rows = [_remains(*unpacked(text), spans) for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array([sha256(t).hexdigest() for t in columns[3]], pa.string()),

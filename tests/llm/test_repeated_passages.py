@@ -55,7 +55,7 @@ def test_random_texts_equal_search_of_every_window(spark):
 
 
 def test_parts_of_long_texts(spark, monkeypatch):
-    monkeypatch.setattr(passages, "SLICE", 70)
+    monkeypatch.setattr(passages, "PART", 70)
     text = "".join(random.Random(1).choices("abcdefgh", k=500)).encode()
     parts = [t for held in passages._slices(iter([passages.pa.RecordBatch.from_pylist([{"id": 1, "copy": 0, "text": text}])])) for t in held]
     windows = [part[k:k + 50] for _, _, _, part in parts for k in range(len(part) - 49)]
