@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+LONGEST_CACHED = 64  # characters
 SHINGLE_WORDS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Cached(dict):
-    """A table of ``make(key)`` that is emptied when full, so that a task's memory stays bounded."""
+    """A table of ``make(key)`` for short keys, emptied when full.  It outlives its task, so it must stay small."""
 
     def __init__(self, make, most: int = CACHED_WORDS):
         super().__init__()
@@ -20,7 +21,9 @@ class Cached(dict):
     def __missing__(self, key):
         if len(self) >= self.most:
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if isinstance(key, int) or len(key) <= LONGEST_CACHED:
+            self[key] = value
         return value
 
 
