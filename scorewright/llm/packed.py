@@ -8,8 +8,8 @@ import numpy as np
 import zstandard
 
 
-def packed(*values) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(values, protocol=5))
+def packed(*values, level: int = 1) -> bytes:
+    return zstandard.ZstdCompressor(level=level).compress(pickle.dumps(values, protocol=5))
 
 
 def unpacked(blob: bytes) -> tuple:

@@ -153,7 +153,7 @@ def _cut(cells: int):
                 strings = _strings(data, starts[own], lengths[own])
                 rows.append((int(cell[low]), False, packed(
                     np.diff(ids[text[own]], prepend=0), copies[text[own]].astype(np.int32), byte_columns(begin[own]),
-                    lengths[own].astype(np.int32), place[own], strings.buffers()[2].to_pybytes())))
+                    lengths[own].astype(np.int32), place[own], strings.buffers()[2].to_pybytes(), level=3)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["cell", "settled", "runs"])
 
@@ -250,7 +250,7 @@ def _match(cell: pa.Table) -> pa.Table:
 def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for their way to their spans."""
     for batch in batches:
-        texts = pa.array([packed(text) for text in batch["text"].to_pylist()], pa.binary())
+        texts = pa.array([packed(text, level=3) for text in batch["text"].to_pylist()], pa.binary())
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
