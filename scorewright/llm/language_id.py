@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ SCRIPTS = ((0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530,
            (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"),
            (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"))
 STARTS = [start for start, _ in SCRIPTS]
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
 
 
 def script(word: str) -> str:
@@ -140,7 +140,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
 def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
     """One row per document: ``doc_id, lang_pred, score, spans``.
 
-    Words are runs of letters.  Viterbi's algorithm gives each word a language, changes being
+    Words are runs of letters and their marks; a very long run counts as several words.  Viterbi's algorithm gives each word a language, changes being
     costly; ``lang_pred`` holds the most letters, ``score`` is their share times the chance of
     that language against the others over its own words, and ``spans`` lists (lang, start, end)
     in words.  A null text or one without letters, or any text when the model knows no language,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.tables import settled
-from scorewright.llm.words import CACHED_WORDS, Cached
+from scorewright.llm.words import Cached
 from scorewright.session import ship_package
 
 SEQUENCE = 2048
@@ -45,7 +45,8 @@ def encoder(tokenizer_file: str) -> Cached:
     as_bytes = Cached(lambda letter: byte_level.pre_tokenize_str(chr(letter))[0][0])
 
     def ids(word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[-2:-1].isalnum():
+        # Some capital letters become a letter and a mark, which a full stop would join.
+        if word[-1:] in (",", ".") and word[-2:-1].isalnum() and (word[-2].isascii() or word[-2].isalpha() and word[-2].islower()):
             return known[word[:-1]] + known[word[-1]]
         if word.isalpha() and word.islower() and is_normalized("NFC", word):
             found = [token.id for token in merges.tokenize(word if word.isascii() else word.translate(as_bytes))]
@@ -53,7 +54,7 @@ def encoder(tokenizer_file: str) -> Cached:
             found = tokenizer.encode(word, add_special_tokens=False).ids
         return array("I", found).tobytes()
 
-    known = Cached(ids, 2 * CACHED_WORDS)
+    known = Cached(ids)
     return known
 
 
@@ -192,7 +193,8 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, sequence: int = SEQ
     pieces = settled(tokenized_pieces(docs, tokenizer_file, sequence), "pieces")
     n_blocks = max(1, -(-pieces.count() // BLOCK))
     columns = ["length", "doc_id", "piece", "start", "ids_crc32"]
-    block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_blocks)).alias("block")
+    # Dealt by their place in the table, repeated rows spread like all others.
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).alias("block")
     blocks = settled(pieces.select(block, F.struct(*columns).alias("piece")).groupBy("block")
                      .agg(F.array_sort(F.collect_list("piece")).alias("pieces")), "blocks")
     islands = blocks.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), F.col("pieces.length").alias("lengths"))

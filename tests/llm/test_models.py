@@ -136,3 +136,27 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         assert kept.schema == docs.schema or kept.columns == docs.columns, name
         assert kept.count() > 0.7 * docs.count()
     assert corpus_pipeline.run(spark, data_dir("sf0.001")).count() > 100
+
+
+def test_words_are_letters_and_marks(two_languages, spark):
+    assert language_id.WORD.findall("हिन्दी, a½b ①② x1") == ["हिन्दी", "a", "b", "x"]
+    got = language_id.identify(documents(spark, [(1, "½ ①② ٣"), (2, "123 _ -")]), two_languages).collect()
+    assert {r.lang_pred for r in got} == {"und"}
+
+
+def test_ids_of_random_words_equal_the_tokenizer():
+    """Made-up words of any letters and marks, each with punctuation that some letters hold on to."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    whole, known, pick = Tokenizer.from_file(file), packing.encoder(file), random.Random(2)
+    letters = [chr(c) for c in range(0x21, 0x2500) if chr(c).isprintable()] + ["İ", "ẞ", "ŉ", "ﬁ", "漢"]
+    for _ in range(4000):
+        text = " ".join("".join(pick.choices(letters, k=pick.randrange(1, 5))) + pick.choice([".", ",", "", "a."]) for _ in range(3)) + " İ. İ, Iİ."
+        assert np.frombuffer(packing.token_ids(text, known), np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_repeated_rows_fill_no_sequence_too_far(spark):
+    docs = documents(spark, [(1, "made up words " * 90), (2, "others " * 150)]).crossJoin(spark.range(9000)).drop("id")
+    fills = packing.pack(docs).groupBy("sequence_id").agg({"length": "sum"}).toDF("id", "n")
+    assert fills.agg({"n": "max"}).first()[0] <= packing.SEQUENCE
