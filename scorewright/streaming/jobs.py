@@ -7,7 +7,6 @@ every write by the micro-batch id and overwrite it on replay.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +26,7 @@ from scorewright.session import ship_package
 from scorewright.sinks.text import MIB, records_per_file, write_ordered_lines
 from scorewright.streaming import state as st
 from scorewright.streaming import versioned
+from scorewright.streaming.changes import ReorderBuffer, distinct_lines
 from scorewright.sources.tables import SCHEMAS
 from scorewright.streaming.sources import table_stream, with_ingest_time
 
@@ -205,7 +205,7 @@ def rolling_event_lines(spark: SparkSession, source: str, output: str, checkpoin
 def monitor_changes(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict = ROLLING_TRIGGER,
                     max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Per name, the first event and every change of nationality, as rolling text lines."""
-    events = _monitor_input(spark, source, max_files_per_trigger).where(F.col("name").isNotNull())
+    events = distinct_stream(_monitor_input(spark, source, max_files_per_trigger)).where(F.col("name").isNotNull())
     changes = events.groupBy("name").applyInPandasWithState(
         st.nationality_changes, st.CHANGES_OUTPUT, st.CHANGES_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(changes, checkpoint, trigger, sink=_rolling_lines_sink(output, "event_id"))
@@ -307,69 +307,66 @@ def token_assembly(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
-                   trigger: dict = CAPTURE_TRIGGER, databases=("league",), tables=("player",)) -> StreamingQuery:
+                   trigger: dict = CAPTURE_TRIGGER, databases=("league",), tables=("player",), distance: int = 100) -> StreamingQuery:
     """Export the captured table as ordered JSON lines: the snapshot once (op 'r', by id),
     then change-feed lines as they land (``trigger`` every 3 s in production).
 
-    Each micro-batch parses its lines, writes malformed ones to quarantine, drops positions
-    exported by any earlier micro-batch (of their rows it reads only the positions between the
-    first and last of its own), numbers the new events
-    after the last exported ``seq`` in log order and writes them as rows and JSON lines.
-    Outputs and the last ``seq`` are keyed by micro-batch id, so a replayed batch
+    Each position is exported once, in log order over all micro-batches: changes wait until ``distance`` more
+    lines have landed, as lines are never further from their place.  Each micro-batch writes malformed lines
+    to quarantine, and the changes that are complete as rows and JSON lines, numbered after the last exported
+    ``seq``.  Outputs, held changes and the last ``seq`` are keyed by micro-batch id, so a replayed batch
     rewrites its own files and a restart neither loses nor repeats an event.
     """
     if versioned.latest(spark, f"{output}/state") is None:
         versioned.write_version(export_events(snapshot, None), f"{output}/rows_snapshot", 0)
         rows = spark.read.parquet(f"{output}/rows_snapshot/version=0")
         write_ordered_lines(rows, f"{output}/text/snapshot", "seq")
-        versioned.write_version(rows.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("last_seq")), f"{output}/state", 0)
+        versioned.write_version(rows.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("last_seq"), F.lit(-1).cast("long").alias("last_offset")),
+                                f"{output}/state", 0)
+    buffer = ReorderBuffer(f"{output}/held", distance)
 
     def export(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         version = batch_id + 1
-        parsed = cdc.parse_envelopes(batch).persist()
+        parsed = batch.persist()
         try:
             parsed.where(~F.col("is_envelope")).select("log_offset", "payload").write.mode("overwrite").parquet(
                 f"{output}/quarantine/batch={batch_id:012d}")
-            events = cdc.captured(cdc.distinct_positions(cdc.flatten(parsed.where("is_envelope"))),
-                                  list(databases), list(tables))
-            state = versioned.latest(s, f"{output}/state", before=version)
-            last_seq = state.agg(F.max("last_seq")).first()[0]
-            seen = _exported_positions(events, f"{output}/rows", batch_id)
-            fresh = events if seen is None else events.join(seen, list(cdc.LOG_POSITION), "left_anti")
-            numbered = sequence_numbers(
-                fresh.withColumn("_bucket", F.struct(F.col("log_file"), range_bucket("log_pos", 1 << 24))),
-                list(cdc.LOG_POSITION), F.col("_bucket"))
-            source = F.struct(F.col("db"), F.col("table_name").alias("table"), F.col("log_file").alias("file"),
-                              F.col("log_pos").alias("pos"), F.col("log_row").alias("row"),
-                              F.col("source_ts_ms").alias("ts_ms"))
-            out = numbered.select(
-                (F.col("seq") + F.lit(last_seq + 1)).alias("seq"), "op", cdc.row_key().alias("id"),
-                *cdc.LOG_POSITION, cdc.envelope_json(F.col("before"), F.col("after"), F.col("op"), source).alias("value"),
-                "source_ts_ms")
-            out.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id:012d}")
-            written = s.read.parquet(f"{output}/rows/batch={batch_id:012d}")
+            last_seq, last_offset = versioned.latest(s, f"{output}/state", before=version).select("last_seq", "last_offset").first()
+            last_offset = max(last_offset, parsed.agg(F.max("log_offset")).first()[0] or 0)
+            events = cdc.captured(cdc.flatten(parsed.where("is_envelope")), list(databases), list(tables))
+            rows = f"{output}/rows/batch={batch_id:012d}"
+            _numbered(buffer.release(events, last_offset, version), last_seq).write.mode("overwrite").parquet(rows)
+            written = s.read.parquet(rows)
             write_ordered_lines(written, f"{output}/text/batch={batch_id:012d}", "seq")
-            last = written.agg(F.coalesce(F.max("seq"), F.lit(last_seq)).cast("bigint").alias("last_seq"))
+            last = written.agg(F.coalesce(F.max("seq"), F.lit(last_seq)).cast("bigint").alias("last_seq"), F.lit(last_offset).cast("long").alias("last_offset"))
             versioned.write_version(last, f"{output}/state", version)
         finally:
             parsed.unpersist()
 
-    return _start(table_stream(spark, "change_log", source), checkpoint, trigger, sink=export)
-
-
-def _exported_positions(events: DataFrame, rows: str, batch_id: int) -> DataFrame | None:
-    """Log positions that micro-batches before ``batch_id`` exported, within the range of ``events``.
-
-    Files whose statistics lie outside the range are skipped, so the work follows the range that
-    a micro-batch touches."""
-    low, high, first, last = events.agg(F.min("log_file"), F.max("log_file"), F.min("log_pos"), F.max("log_pos")).first()
-    try:
-        written = events.sparkSession.read.parquet(rows)
-    except AnalysisException:
-        return None
-    return (written.where(F.col("batch").cast("bigint") < batch_id)
-            .where(F.col("log_file").between(low, high) & F.col("log_pos").between(first, last)).select(*cdc.LOG_POSITION))
+    return _start(distinct_lines(spark, source), checkpoint, trigger, sink=export)
+
+
+def _numbered(events: DataFrame, last_seq: int) -> DataFrame:
+    """Changes as exported: numbered from ``last_seq`` + 1 in log order, with their JSON document."""
+    numbered = sequence_numbers(
+        events.withColumn("_bucket", F.struct(F.col("log_file"), range_bucket("log_pos", 1 << 24))),
+        list(cdc.LOG_POSITION), F.col("_bucket"))
+    source = F.struct(F.col("db"), F.col("table_name").alias("table"), F.col("log_file").alias("file"),
+                      F.col("log_pos").alias("pos"), F.col("log_row").alias("row"),
+                      F.col("source_ts_ms").alias("ts_ms"))
+    return numbered.select(
+        (F.col("seq") + F.lit(last_seq + 1)).alias("seq"), "op", cdc.row_key().alias("id"),
+        *cdc.LOG_POSITION, cdc.envelope_json(F.col("before"), F.col("after"), F.col("op"), source).alias("value"))
+
+
+def exported_changes(spark: SparkSession, output: str) -> DataFrame:
+    """All events of ``change_capture``: the exported ones, then those still held back, as if the feed ended here."""
+    snapshot = spark.read.parquet(f"{output}/rows_snapshot/version=0")
+    exported = snapshot.unionByName(spark.read.option("recursiveFileLookup", "true").schema(snapshot.schema).parquet(f"{output}/rows"))
+    held = ReorderBuffer(f"{output}/held", 0).held(spark)
+    last_seq = versioned.latest(spark, f"{output}/state").select("last_seq").first()[0]
+    return exported.unionByName(_numbered(held, last_seq))
 
 
 def merge_change_feed(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,
