@@ -18,6 +18,7 @@ from scorewright.operators.scans import range_bucket, sequence_numbers
 from scorewright.functions.render import render_player
 from scorewright.operators.aggregates import best_groups
 from scorewright.operators.events import ARRIVAL_ORDER, best_row_struct
+from scorewright.operators.sequential import trailing_top_onwards
 from scorewright.operators.tokens import numbered_tokens
 from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
@@ -215,12 +216,20 @@ def monitor_top_scores(spark: SparkSession, source: str, output: str, checkpoint
                        threshold: int = 10, horizon: int = 10_000,
                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """At each delta-trigger firing, the top-scoring event of the trailing window as a
-    rolling text line.  The trigger is global: all rows share one state key."""
-    events = _monitor_input(spark, source, max_files_per_trigger).where(F.col("score").isNotNull())
-    fired = (events.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandasWithState(
-        st.trailing_top(threshold, horizon), st.TOP_OUTPUT, st.TOP_STATE, "append", GroupStateTimeout.NoTimeout))
-    return _start(fired.withColumnRenamed("event_id", "winner_event_id"), checkpoint, trigger,
-                  sink=_rolling_lines_sink(output, "fire_event_id"))
+    rolling text line.  The trigger is global, yet no task sees all rows: each micro-batch is solved in
+    parallel, and the anchor and the last ``horizon`` of rows go on to the next one as a small table."""
+    events = distinct_stream(_monitor_input(spark, source, max_files_per_trigger)).where(F.col("score").isNotNull())
+    write = _rolling_lines_sink(output, "fire_event_id")
+
+    def fire(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        carried = versioned.latest(batch.sparkSession, f"{output}/window", before=batch_id)
+        fired, window = trailing_top_onwards(batch, carried, threshold=threshold, horizon=horizon)
+        versioned.write_version(window, f"{output}/window", batch_id)
+        write(fired, batch_id)
+
+    return _start(events, checkpoint, trigger, sink=fire)
 
 
 def keyed_trailing_top(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict,

@@ -235,3 +235,26 @@ def test_hours_close_once(spark):
     got = {(int(r.hour_start.timestamp()) // 3600, r.nationality): (r.n_events, r.avg_score, r.top_score)
            for r in jobs.hourly_leaderboard(spark, out).collect()}
     assert late and len(groups) > 6 and got == want
+
+
+def test_change_filter_ignores_copies_in_later_files(spark):
+    """An invented player whose first event lands again after a change of nationality."""
+    at = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    rows = [(k, 1000 * k, "Kel", 5, nationality, "pc", 1, at + datetime.timedelta(seconds=second))
+            for k, nationality, second in ((1, "A", 0), (2, "B", 10), (1, "A", 20), (3, "B", 30))]
+    out = land_and_run(spark, spark.createDataFrame(rows, SCORE_EVENTS_SCHEMA), lambda src, out, ck: [jobs.monitor_changes(spark, src, out, ck, DRAIN)])
+    assert rows_of(spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/rows"), ["event_id"]) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("cuts", [[300], [1, 2, 150, 151, 400]])
+def test_trailing_top_in_parts_equals_whole(spark, cuts):
+    from scorewright.operators.sequential import trailing_top_onwards
+
+    events = drop_copies(made_up_events(spark, 500, seed=8)).where("score IS NOT NULL").persist()
+    got, carried = [], None
+    for low, high in zip([0, *cuts], [*cuts, 500]):
+        part = events.where((F.col("event_id") >= 1000 + low) & (F.col("event_id") < 1000 + high))
+        if not part.isEmpty():
+            fired, carried = trailing_top_onwards(part, carried)
+            got += rows_of(fired, ["fire_event_id", "event_id", "ts_ms"])
+    assert sorted(got) == rows_of(trailing_top(events, bucket_ms=5_000), ["fire_event_id", "event_id", "ts_ms"])
