@@ -17,7 +17,7 @@ from scorewright.session import ship_package
 
 ERRORS = 0.1  # edits allowed, as a share of an item's length
 BLOCK_CHARS = 2_000_000  # benchmark text searched for in one pass over the documents
-SHORTEST = 40  # characters below which an item is too common to tell a leak
+SHORT = 40  # characters below which an item must occur letter for letter, as whole words
 
 
 def normal(text: str | None) -> str:
@@ -64,11 +64,16 @@ def best_place(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether this part of ``text`` neither begins nor ends inside a word."""
+    return not (start and text[start - 1: start + 1].isalnum() or text[end - 1: end + 1].isalnum() and end < len(text))
+
+
 class Search:
     """All items of one block of the benchmark, sought at once."""
 
     def __init__(self, items: list[tuple], errors: float):
-        self.items = [(item_id, text, int(len(text) * errors)) for item_id, text in items]
+        self.items = [(item_id, text, int(len(text) * errors) if len(text) >= SHORT else 0) for item_id, text in items]
         found = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
             for start, piece, around in pieces(text, budget):
@@ -84,7 +89,10 @@ class Search:
         for end, (size, uses) in self.automaton.iter(text):
             for n, start, around in uses:
                 first, item = end - size + 1 - start, self.items[n][1]
-                if text.startswith(item, max(first, 0)) or all(
+                if len(item) < SHORT:
+                    if whole_words(text, first, end + 1):
+                        starts[n].add(first)
+                elif text.startswith(item, max(first, 0)) or all(
                         best_place(item[a:b], text[max(0, first + a - spare): first + b + spare])[0] <= spare for a, b, spare in around):
                     starts[n].add(first)
         result = []
@@ -113,19 +121,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS)
 
     An item counts as held where a part of the document lies within ``errors`` times its length
     in edits, after both are put in lower case with single spaces.  ``distance`` is that of the
-    best place.  Items under 40 characters, null texts and null item ids match nothing; repeated
-    documents or items give repeated rows.  Needs ``doc_id, text`` and ``item_id, text``.  The
+    best place.  Items under 40 characters must occur without edits and as whole words.  Null and
+    blank texts and null item ids match nothing; repeated documents or items give repeated rows.  Needs ``doc_id, text`` and ``item_id, text``.  The
     benchmark is searched for in blocks of bounded size, each in one pass over the documents."""
     ship_package(docs.sparkSession)
     spark = docs.sparkSession
-    items = benchmark.where("item_id is not null").select("item_id", "text").where(F.length("text") >= SHORTEST)
+    items = benchmark.where("item_id is not null").where("text is not null").select("item_id", "text")
     n_blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS))
     kinds = (docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString())
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, distance bigint, n_places bigint"
     result = None
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        sought = spark.sparkContext.broadcast([(r.item_id, t) for r in rows if len(t := normal(r.text)) >= SHORTEST])
+        sought = spark.sparkContext.broadcast([(r.item_id, t) for r in rows if (t := normal(r.text))])
 
         def find(batches, sought=sought):
             search = Search(sought.value, errors)
