@@ -123,10 +123,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Lines, in lower case, match when the sets of their five-character shingles have a Jaccard
     similarity of ``similarity`` or more; chains of matches form a component, of which the line
     with the smallest document and number stays.  Lines under five characters match when
-they are equal; blank ones of that length part paragraphs and stay."""
+    they are equal.  Blank lines of any length part paragraphs and stay."""
     ship_package(docs.sparkSession)
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-             .where((F.length("line") >= SHINGLE_CHARS) | F.rlike("line", F.lit(r"\S"))).withColumn("digest", F.unhex(F.md5("line"))))
+    # A line that starts above the blank is not blank, which spares most lines the pattern.
+    written = (F.col("line") >= "!") | F.rlike("line", F.lit(r"\S"))
+    lines = settled(docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+                    .where(written).withColumn("digest", F.unhex(F.md5("line"))), "all_lines", "zstd")
     texts = settled(_sketched(lines).groupBy("digest", "bands").agg(F.count(F.lit(1)).alias("copies"))
                     .withColumn("id", F.monotonically_increasing_id()), "lines")
     keys = texts.select("id", F.explode("bands").alias("key"))

@@ -11,11 +11,11 @@ from scorewright.session import work_folder
 BROADCAST_KEYS = 2_000_000
 
 
-def settled(df: DataFrame, name: str) -> DataFrame:
+def settled(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once and read back: later steps never run its plan again, also after
     an executor was lost."""
     path = work_folder(df.sparkSession, "llm", name, fresh=True)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -78,10 +78,10 @@ def test_repeated_lines(spark):
     rows = [(1, f"first page\n{line}"), (2, f"{line}\nsecond page body"), (3, f"{line[:-1]}!\n\nthird"),
             (4, line.upper()), (5, None), (6, "short\nshort"), (7, f"{line}\n{line}\nkept as well, this one"),
             (8, "un.\n\n \n \nUn.\n\nun"), (9, "un.\nOne letter differs in this made-up line of sixty characters."),
-            (10, "One letter differs in this made-up lime of sixty characters.")]
+            (10, "One letter differs in this made-up lime of sixty characters."), (11, "blank\n        \nlines\n        \n \t    \xa0")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.line_dedup(documents(spark, rows)).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("second page body", 1), 3: ("\nthird", 1), 4: ("", 1), 5: (None, 0), 6: ("short", 1),
-                   7: ("kept as well, this one", 2), 8: ("un.\n\n \n \n\nun", 1), 9: (rows[8][1][4:], 1), 10: ("", 1)}
+                   7: ("kept as well, this one", 2), 8: ("un.\n\n \n \n\nun", 1), 9: (rows[8][1][4:], 1), 10: ("", 1), 11: (rows[10][1], 0)}
 
 
 def test_repeated_lines_equal_brute_force(spark):
@@ -124,6 +124,13 @@ def test_leaks_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id): r.distance for r in found.collect()} == want and len(want) > 15
 
 
+def test_short_items_leak_as_whole_words(spark):
+    items = [(1, "Who was  Orvane?"), (2, "red kel"), (3, " "), (4, "")]
+    rows = [(1, "Quiz: who was Orvane?No."), (2, "A red kel."), (3, "a red kelp, a shred kel"), (4, "red\nKEL"), (5, "who was orvana?"), (6, None)]
+    found = decontamination.contaminated(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 0, 1), (2, 2, 0, 1), (4, 2, 0, 1)]
+
+
 def test_odd_and_empty_tables(spark):
     items = spark.createDataFrame([(1, "A made-up line that goes on for a while, without an end")], "item_id long, text string")
     odd = odd_documents(spark)
