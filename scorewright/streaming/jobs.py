@@ -24,7 +24,7 @@ from scorewright.operators.topk import top_n
 from scorewright.plans import assembly
 from scorewright.plans.capture import export_events
 from scorewright.session import ship_package
-from scorewright.sinks.text import MIB, records_per_file, write_ordered_lines
+from scorewright.sinks.text import write_full_files, write_ordered_lines
 from scorewright.streaming import state as st
 from scorewright.streaming import versioned
 from scorewright.streaming.changes import ReorderBuffer, distinct_lines
@@ -183,9 +183,7 @@ def _rolling_lines_sink(output: str, key: str):
         rows = batch.select(key, render_player().alias("value")).persist()
         try:
             folder = f"batch={batch_id:012d}"
-            (rows.select("value").write.mode("overwrite")
-             .option("maxRecordsPerFile", records_per_file(rows, "value", MIB))
-             .text(f"{output}/text/{folder}"))
+            write_full_files(rows, f"{output}/text/{folder}")
             rows.write.mode("overwrite").parquet(f"{output}/rows/{folder}")
         finally:
             rows.unpersist()
