@@ -79,7 +79,11 @@ def quarantined_batches(arrays: DataFrame) -> DataFrame:
 def groups_of_first_rows(players: DataFrame) -> DataFrame:
     """Keep each name's first row in (batch_id, pos) order; per nationality, the names in
     that order and the score total."""
-    first = first_per_key(players, ["name"], ROW_ORDER, ["score", "nationality"])
+    return names_and_totals(first_per_key(players, ["name"], ROW_ORDER, ["score", "nationality"]))
+
+
+def names_and_totals(first: DataFrame) -> DataFrame:
+    """Per nationality of the names' first rows, the names in that order and the score total."""
     return (first.groupBy("nationality")
             .agg(ordered_join("name", ROW_ORDER).alias("names"),
                  F.sum("score").cast("bigint").alias("total_score")))

@@ -20,6 +20,7 @@ from scorewright.sources.tables import read_table
 
 # Rows per arrival-time bucket of the ordered scans (the bound on their largest task).
 ROWS_PER_BUCKET = 2_000_000
+NAME_SEPARATOR = " - "
 
 
 def arrival_buckets(spark: SparkSession, folder: str):
@@ -67,6 +68,35 @@ def running_nationality_totals(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("event_id", "nationality", "running_total", "running_count")
 
 
+def running_nationality_names(spark: SparkSession, folder: str) -> DataFrame:
+    """After each event, the names so far of its (replaced) nationality, joined by ' - '.
+
+    The lists of a nationality are all beginnings of one text, so that text is stored once: each event's
+    row holds the part that it ``added`` and where it ends (``names_end``, in characters).  The list after an
+    event is the text up to there, as ``names_after`` builds it.  Rows are those of
+    ``running_nationality_totals``."""
+    rows = (replaced_by_first(_named_events(spark, folder, _FIRST_COLUMNS))
+            .where("first_nationality is not null and first_score is not null")
+            .select("event_id", "arrival_ts", F.col("first_nationality").alias("nationality"), "name"))
+    out = running_aggregates(rows, ["nationality"], ARRIVAL_ORDER, arrival_buckets(spark, folder),
+                             {"_chars": ("sum", F.length("name").cast("bigint") + len(NAME_SEPARATOR)),
+                              "n_names": ("sum", F.lit(1).cast("bigint"))})
+    added = F.when(F.col("n_names") == 1, F.col("name")).otherwise(F.concat(F.lit(NAME_SEPARATOR), "name"))
+    return out.select("event_id", "nationality", "n_names", added.alias("added"),
+                      (F.col("_chars") - len(NAME_SEPARATOR)).alias("names_end"))
+
+
+def names_after(running: DataFrame, events: DataFrame) -> DataFrame:
+    """The written-out lists (``event_id, nationality, names``) after chosen ``events`` (event_id).
+
+    ``running`` is the result of ``running_nationality_names``.  Each list is one string, so choose events
+    whose lists fit into one."""
+    ends = running.join(events.select("event_id").distinct(), "event_id").select("event_id", "nationality", F.col("names_end").alias("_end"))
+    parts = running.select("nationality", "n_names", "added", "names_end").join(ends, "nationality").where("names_end <= _end")
+    return (parts.groupBy("event_id", "nationality").agg(F.array_sort(F.collect_list(F.struct("n_names", "added"))).alias("_parts"))
+            .select("event_id", "nationality", F.array_join("_parts.added", "").alias("names")))
+
+
 def nationality_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per name, the first event and every event whose nationality differs from the
     name's previous event (null equals null).  Copies of an event follow it in arrival order,
@@ -139,6 +169,15 @@ WINDOW w AS (PARTITION BY first_nationality ORDER BY arrival_ts, event_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+RUNNING_NATIONALITY_NAMES_SQL = _FIRST_ROWS + """
+SELECT event_id, first_nationality AS nationality, count(*) OVER w AS n_names,
+       CASE WHEN count(*) OVER w = 1 THEN name ELSE ' - ' || name END AS added,
+       CAST(sum(length(name) + 3) OVER w - 3 AS BIGINT) AS names_end
+FROM r WHERE first_nationality IS NOT NULL AND first_score IS NOT NULL
+WINDOW w AS (PARTITION BY first_nationality ORDER BY arrival_ts, event_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 NATIONALITY_CHANGES_SQL = """
 WITH e AS (SELECT DISTINCT * FROM score_events WHERE name IS NOT NULL),
 p AS (SELECT *, lag(nationality) OVER w AS prev, row_number() OVER w AS rn FROM e

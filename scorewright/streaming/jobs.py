@@ -21,12 +21,12 @@ from scorewright.operators.events import ARRIVAL_ORDER, best_row_struct
 from scorewright.operators.sequential import trailing_top_onwards
 from scorewright.operators.tokens import numbered_tokens
 from scorewright.operators.topk import top_n
-from scorewright.plans import assembly
 from scorewright.plans.capture import export_events
 from scorewright.session import ship_package
 from scorewright.sinks.text import write_full_files, write_ordered_lines
 from scorewright.streaming import state as st
 from scorewright.streaming import versioned
+from scorewright.streaming.assembled import AssembledGroups
 from scorewright.streaming.changes import ReorderBuffer, distinct_lines
 from scorewright.sources.tables import SCHEMAS
 from scorewright.streaming.sources import table_stream, with_ingest_time
@@ -294,23 +294,11 @@ def monitor_stage(spark: SparkSession, source: str, stage: str, checkpoint: str,
 
 def token_assembly(spark: SparkSession, source: str, output: str, checkpoint: str,
                    trigger: dict) -> StreamingQuery:
-    """Continuous token assembly: every micro-batch of landed token files is appended to a
-    deliveries log (one folder per micro-batch, rewritten on replay); the per-nationality
-    table and the quarantine are then recomputed from the latest delivery of each batch
-    feed and replaced.  A later delivery therefore revises results already written."""
-    feeds = table_stream(spark, "token_feeds", source)
-    log_root = f"{output}/deliveries"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:012d}")
-        delivered = s.read.option("recursiveFileLookup", "true").parquet(log_root)
-        arrays = assembly.token_batches(delivered)
-        versioned.write_version(assembly.quarantined_batches(arrays), f"{output}/quarantine", batch_id)
-        versioned.write_version(assembly.groups_of_first_rows(assembly.kept_players(arrays)),
-                                f"{output}/result", batch_id)
-
-    return _start(feeds, checkpoint, trigger, sink=refresh)
+    """Continuous token assembly: each micro-batch of landed token files changes the tables of
+    ``AssembledGroups`` below ``output`` by what it touches.  A later delivery revises results
+    already written; read them with ``AssembledGroups.groups`` and ``quarantined``."""
+    tables = AssembledGroups(spark, output)
+    return _start(table_stream(spark, "token_feeds", source), checkpoint, trigger, sink=tables.update)
 
 
 def change_capture(spark: SparkSession, snapshot: DataFrame, source: str, output: str, checkpoint: str,

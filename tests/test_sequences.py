@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, data_dir
 CASES = [
     (sq.running_first_player, sq.RUNNING_FIRST_PLAYER_SQL),
     (sq.running_nationality_totals, sq.RUNNING_NATIONALITY_TOTALS_SQL),
+    (sq.running_nationality_names, sq.RUNNING_NATIONALITY_NAMES_SQL),
     (sq.nationality_changes, sq.NATIONALITY_CHANGES_SQL),
     (sq.nationality_avg_changelog, sq.NATIONALITY_AVG_CHANGELOG_SQL),
     (sq.nationality_max_changelog, sq.NATIONALITY_MAX_CHANGELOG_SQL),
@@ -30,6 +31,19 @@ def test_matches_reference_sql(spark, monkeypatch, folder, rows_per_bucket, job,
     assert_same_rows(job(spark, path), path, sql)
 
 
+def test_names_after_chosen_events(spark):
+    path = data_dir("sf0.001")
+    running = sq.running_nationality_names(spark, path).persist()
+    names = {}
+    for r in running.orderBy("nationality", "n_names").collect():
+        names[r.event_id] = r.nationality, names.get(("last", r.nationality), "") + r.added
+        names["last", r.nationality] = names[r.event_id][1]
+        assert len(names[r.event_id][1]) == r.names_end
+    chosen = running.where("event_id % 97 = 0").select("event_id")
+    got = {r.event_id: (r.nationality, r.names) for r in sq.names_after(running, chosen).collect()}
+    assert got == {r.event_id: names[r.event_id] for r in chosen.collect()} and got
+
+
 def _rows(spark):
     base = datetime.datetime(2026, 3, 2)
     # small made-up rows: two keys, gaps across several buckets, a null value
