@@ -40,11 +40,13 @@ TOKENS = {
     "advert": "ad ads advert advertisement sponsor sponsored promo promotion dfp adsense",
     "talk": "comment comments reply replies discussion disqus respond reviews share social sharing",
 }
+# Names of a state, such as "has-sidebar" or "comments-open": they don't say what an element is.
+STATES = re.compile(r"(?<![\w-])(?:has|with|without|no|is|show|hide)[-_][\w-]+|(?<![\w-])[\w-]+[-_](?:open|opened|closed|enabled|disabled|on|off|left|right|free)(?![\w-])")
 TOKEN_SETS = [set(words.split()) for words in TOKENS.values()]
 TAG_SETS = [{"article", "main"}, {"nav", "menu"}, {"header", "footer"}, {"aside"}, {"form", "button", "label", "fieldset"},
             {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "dl", "li"}, {"a"}]
 FEATURES = ["chars", "link_share", "chars_per_tag", "sentences", "depth", "siblings", "place", "page_share", "begins", "inherited",
-            *[f"token_{name}" for name in TOKENS], *[f"tag_{min(tags)}" for tags in TAG_SETS]]
+            *[f"token_{name}" for name in TOKENS], *[f"tag_{min(tags)}" for tags in TAG_SETS], "in_article"]
 
 
 class Page:
@@ -112,14 +114,20 @@ class Page:
         for i in range(n):
             key = self.tags[i], self.names[i]
             if key not in kinds:
-                words = set(re.split(r"[^a-z]+", self.names[i]))
+                words = set(re.split(r"[^a-z]+", STATES.sub(" ", self.names[i])))
                 kinds[key] = [*(bool(words & known) for known in TOKEN_SETS), *(self.tags[i] in known for known in TAG_SETS)]
-            rows[i, 10:] = kinds[key]
-            # Telling names and tags of other parts than the main one, here or above.
+            rows[i, 10:-1] = kinds[key]
+            rows[i, -1] = self.tags[i] in TAG_SETS[0] or (i > 0 and rows[parents[i], -1])
+            # Telling names and tags of other parts than the main one, here or above.  An article's own
+            # heading is no other part, nor is what is named for the main part too and holds most text.
             own = any(kinds[key][1:7]) or any(kinds[key][8:12])
+            if own and (self.tags[i] == "header" and rows[i, -1] and not any(kinds[key][1:7])
+                        or (kinds[key][0] or kinds[key][7] or self.tags[i] == "body") and 2 * chars[i] > seen):
+                own = False
             rows[i, 9] = own or (i > 0 and rows[parents[i], 9])
         size = np.array(chars, float)
-        rows[:, 0], rows[:, 1], rows[:, 2] = np.log1p(size), np.array(linked) / np.maximum(size, 1), size / np.array(tags)
+        # Shares of links in tenths: with many different values, the trees might find no limit between some and all.
+        rows[:, 0], rows[:, 1], rows[:, 2] = np.log1p(size), np.round(np.array(linked) / np.maximum(size, 1), 1), size / np.array(tags)
         rows[:, 3], rows[:, 4] = np.array(stops) / np.maximum(size, 1) * 100, depth
         rows[:, 5] = [children[max(p, 0)] for p in parents]
         rows[:, 6] = np.array(rank) / np.maximum(rows[:, 5], 1)

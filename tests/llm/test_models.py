@@ -85,6 +85,35 @@ def test_main_text(spark):
     assert page_text.main_text(table.limit(0), trees).count() == 0
 
 
+def layouts() -> list[str]:
+    """Made-up pages of one article in ten layouts, with other parts around and inside it."""
+    title, body = "<h1>How rivers bend</h1>", ("<p>Water cuts the outer bank, and it drops sand on the inner one.</p>"
+                                               "<p>Over many years, the bend grows until the river cuts through it.</p>")
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/c">Contact</a></li></ul>'
+    talk = '<div class="comment"><b>Ann</b><p>I grew up by such a river, thank you.</p></div>'
+    foot = "<footer><p>All rights reserved, the river company.</p></footer>"
+    side = f'<aside class="sidebar"><h3>Read more</h3>{menu}</aside>'
+    return [
+        f"<nav>{menu}</nav><article class='post has-sidebar'>{title}{body}</article>{side}{foot}",
+        f"<nav>{menu}</nav><article class='post comments-open'>{title}{body}</article><section id='comments'>{talk}</section>{foot}",
+        f"<header><a href='/'>River site</a>{menu}</header><article><header>{title}</header>{body}</article>{foot}",
+        f"<div id='navbar'>{menu}</div><div class='content sidebar-right'>{title}{body}</div><div class='sidebar'>{menu}</div>{foot}",
+        f"<div class='menu'>{menu}</div><main class='layout with-ads'>{title}{body}<div class='ads'>Buy boats, cheap.</div></main>{foot}",
+        f"<header>{menu}</header><main><article class='entry'>{title}{body}</article>{side}</main>{foot}",
+        f"<div class='cookie-notice'><p>We use cookies, please agree.</p></div><div class='c1'><div class='c2'>{title}{body}</div></div>{foot}",
+        f"<nav>{menu}</nav><section class='story no-comments'>{title}{body}</section><form><label>Your mail</label><input></form>{foot}",
+        f"<div class='page nav-open'><nav>{menu}</nav><div class='post'>{title}{body}</div><div class='comments'>{talk}{talk}</div>{foot}</div>",
+        f"<table><tr><td>{menu}</td><td class='text'>{title}{body}</td></tr></table>{foot}",
+    ]
+
+
+def test_articles_of_ten_layouts(spark):
+    table = spark.createDataFrame([(i, "u", f"<html><body>{page}</body></html>") for i, page in enumerate(layouts())], "page_id long, url string, html string")
+    want = ("How rivers bend\nWater cuts the outer bank, and it drops sand on the inner one.\n"
+            "Over many years, the bend grows until the river cuts through it.")
+    assert {r.page_id: r.text for r in page_text.main_text(table).collect()} == dict.fromkeys(range(10), want)
+
+
 def test_kept_elements_have_kept_parents():
     pick = np.random.default_rng(2)
     parents = [-1, *(int(pick.integers(0, i)) for i in range(1, 9))]
