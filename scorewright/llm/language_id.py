@@ -7,14 +7,14 @@ from bisect import bisect_right
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.words import CACHED_WORDS, FACTOR
 from scorewright.session import ship_package
 
 SAMPLE_DOCS = 1000  # labelled documents per language that the model is fitted on, about
-GRAMS = 40_000  # most frequent character runs that the model knows
+GRAMS = 20_000  # most frequent character runs of each language that the model knows
 GRAM_SIZES = (1, 2, 3, 4)
 SWITCH = 40.0  # log-likelihood that a change of language must gain: that of several words
 SMOOTHING = 0.5
@@ -134,7 +134,9 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
             F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1))), lambda i: F.substr(marked, i, F.lit(size)))).otherwise(F.array().cast("array<string>"))
 
     counts = words.select("lang", "n", F.explode(F.concat(*map(of_size, GRAM_SIZES))).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return Model([tuple(r) for r in counts.orderBy(F.desc("n"), "gram", "lang").limit(GRAMS).collect()])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    known = counts.withColumn("rank", rank).where(F.col("rank") <= GRAMS)
+    return Model([tuple(r) for r in known.select("lang", "gram", "n").collect()])
 
 
 def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
