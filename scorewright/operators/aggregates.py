@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.arith import trunc_avg_int
@@ -93,6 +93,17 @@ def ordered_join(label: str, order: Sequence[str], sep: str = " - "):
     return F.array_join(F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["_label"]), sep)
 
 
+def joined_labels(df: DataFrame, key: str, label: str, order: Sequence[str], part: Column, sums: dict[str, Column]) -> DataFrame:
+    """Per ``key`` the ``label`` values in ``order`` as one string (column ``<label>s``), and totals of ``sums``.
+
+    Rows are joined by ``part`` first, a value that never falls along ``order``, and then the parts: a task
+    collects the rows of one part, or one string per part, and never all rows of a large group."""
+    by_part = df.groupBy(key, part.alias("_part")).agg(
+        ordered_join(label, order).alias("_text"), *[F.sum(value).cast("bigint").alias(name) for name, value in sums.items()])
+    return by_part.groupBy(key).agg(
+        ordered_join("_text", ["_part"]).alias(f"{label}s"), *[F.sum(name).cast("bigint").alias(name) for name in sums])
+
+
 def _not_null(keys: Sequence[str], *cols: str):
     cond = F.lit(True)
     for c in [*keys, *cols]:

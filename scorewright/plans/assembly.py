@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.operators import tokens as tk
-from scorewright.operators.aggregates import group_summary, ordered_join
+from scorewright.operators.aggregates import group_summary, joined_labels
 from scorewright.operators.events import first_per_key
+from scorewright.operators.scans import range_bucket
 from scorewright.functions.text import decimal_digit_map
 from scorewright.session import work_folder
 from scorewright.sources.tables import read_table
@@ -84,9 +85,7 @@ def groups_of_first_rows(players: DataFrame) -> DataFrame:
 
 def names_and_totals(first: DataFrame) -> DataFrame:
     """Per nationality of the names' first rows, the names in that order and the score total."""
-    return (first.groupBy("nationality")
-            .agg(ordered_join("name", ROW_ORDER).alias("names"),
-                 F.sum("score").cast("bigint").alias("total_score")))
+    return joined_labels(first, "nationality", "name", ROW_ORDER, range_bucket("batch_id", 1000), {"total_score": F.col("score")})
 
 
 def literal_groups(players: DataFrame) -> DataFrame:
@@ -95,10 +94,8 @@ def literal_groups(players: DataFrame) -> DataFrame:
     first = first_per_key(players, ["name"], ROW_ORDER, ["score", "nationality"]).select(
         "name", F.col("score").alias("first_score"), F.col("nationality").alias("first_nationality"))
     replaced = players.select("name", *ROW_ORDER).join(first, on="name")
-    return (replaced.groupBy(F.col("first_nationality").alias("nationality"))
-            .agg(ordered_join("name", ROW_ORDER).alias("names"),
-                 F.count(F.lit(1)).alias("n_rows"),
-                 F.sum("first_score").cast("bigint").alias("total_score")))
+    return joined_labels(replaced.withColumnRenamed("first_nationality", "nationality"), "nationality", "name", ROW_ORDER,
+                         range_bucket("batch_id", 1000), {"n_rows": F.lit(1), "total_score": F.col("first_score")})
 
 
 def _write_and_read(spark: SparkSession, job: str, result: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from scorewright.operators import aggregates as agg
 from scorewright.operators.events import (ARRIVAL_ORDER, best_row_struct, copy_counts, drop_copies,
                                           first_per_key)
 from scorewright.operators.joins import broadcast_if_small
+from scorewright.operators.scans import time_bucket
 from scorewright.operators.topk import top_n
 from scorewright.sources.tables import read_table
 
@@ -22,6 +23,8 @@ from scorewright.sources.tables import read_table
 # Columns the per-nationality summary reads.
 SUMMARY_COLUMNS = ["nationality", "score", "name", "arrival_ts"]
 
+HOUR_MS = 3_600_000
+
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_events")
@@ -43,10 +46,8 @@ def first_players_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     the total of those first scores."""
     first = first_events(_events(spark, folder))
     kept = first.where(F.col("nationality").isNotNull() & F.col("score").isNotNull())
-    return (kept.groupBy("nationality")
-            .agg(agg.ordered_join("name", ARRIVAL_ORDER).alias("names"),
-                 F.count(F.lit(1)).alias("n_players"),
-                 F.sum("score").cast("bigint").alias("total_score")))
+    return agg.joined_labels(kept, "nationality", "name", ARRIVAL_ORDER, time_bucket("arrival_ts", HOUR_MS),
+                             {"n_players": F.lit(1), "total_score": F.col("score")})
 
 
 def nationality_avg_score(spark: SparkSession, folder: str) -> DataFrame:

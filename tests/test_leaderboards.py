@@ -7,6 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from scorewright.operators.aggregates import joined_labels
+from scorewright.operators.scans import range_bucket
 from scorewright.plans import leaderboards as lb
 from scorewright.sources.tables import SCORE_EVENTS_SCHEMA
 from tests.conftest import assert_same_rows, data_dir
@@ -98,3 +100,12 @@ def test_small_board_worked_by_hand(spark, tmp_path):
         ("Austria", 35, "Max", 40), ("Peru", -3, "Ida", -3), ("USA", 18, "Alex", 22)]
     assert got(lb.best_nationality, "nationality", "avg_score") == [("Austria", 35)]
     assert got(lb.top_scores, "rank", "name", "score") == [(1, "Max", 40), (2, "Josef", 30), (3, "Alex", 22)]
+
+
+def test_names_joined_part_by_part(spark):
+    # Made-up rows: ties in the first order column, one part without a score.
+    rows = [(k, i // 2, i, f"n{i}", None if i > 15 else i) for k in "ab" for i in range(20)]
+    table = spark.createDataFrame(rows, "k string, a long, b long, name string, score int").repartition(5)
+    got = joined_labels(table, "k", "name", ["a", "b"], range_bucket("a", 3), {"n": F.lit(1), "total": F.col("score")})
+    text = " - ".join(f"n{i}" for i in range(20))
+    assert sorted(map(tuple, got.collect())) == [("a", text, 20, 120), ("b", text, 20, 120)]
