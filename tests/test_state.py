@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pandas as pd
 
 from scorewright.streaming import state as st
@@ -31,3 +33,15 @@ def test_trailing_top_hands_on_many_firings_in_parts():
     # All scores are equal, so the earliest event of the last 10 s wins.
     assert found["event_id"].tolist() == [max(0, i - 909) for i in range(1, n)]
     assert len(state.get[2]) == 910
+
+
+def test_pairs_of_several_batches_in_one_call():
+    at = datetime.datetime(2026, 3, 2)
+    columns = ["batch_id", "pos", "feed", "token", "arrival_ts", "_side_rank", "file_path"]
+    state = State()
+    first = pd.DataFrame([(1, 0, "names", "a", at, 0, "f"), (2, 0, "scores", "7", at, 1, "f")], columns=columns)
+    assert list(st.pair_once((0,), iter([first]), state)) == []
+    second = pd.DataFrame([(2, 0, "names", "b", at, 0, "g"), (1, 0, "scores", "5", at, 1, "g")], columns=columns)
+    (pairs,) = st.pair_once((0,), iter([second]), state)
+    assert pairs[["batch_id", "pos", "name", "score_token"]].values.tolist() == [[1, 0, "a", "5"], [2, 0, "b", "7"]]
+    assert not state.exists
