@@ -11,8 +11,9 @@ from scorewright.operators.scans import bucket_width_ms
 from scorewright.operators.sequential import delta_trigger, trailing_top
 from scorewright.sources.tables import read_table
 
-# Rows per bucket of the running-maximum scan, the trigger replay and the winner sweep.
-ROWS_PER_BUCKET = 2_000_000
+# Rows per bucket of the running-maximum scan, the trigger replay and the winner sweep.  Each core's Python
+# holds one bucket with its names.
+ROWS_PER_BUCKET = 500_000
 # Trigger threshold and window horizon, both in milliseconds of event time.
 THRESHOLD_MS = 10
 HORIZON_MS = 10_000

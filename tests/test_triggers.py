@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from scorewright.operators.sequential import delta_trigger, trailing_top
+from scorewright.operators.sequential import _width, delta_trigger, trailing_top
 from scorewright.plans import triggers as tr
 from tests.conftest import assert_same_rows, data_dir
 
@@ -96,3 +96,10 @@ def test_ids_that_cannot_be_null(spark):
     rows = spark.range(5_000).selectExpr("id as event_id", "id as ts_ms", "timestamp_millis(id) as arrival_ts")
     fired = delta_trigger(rows, "ts_ms", 10, bucket_ms=500, rows_per_bucket=100)
     assert sorted(r.event_id for r in fired.collect()) == list(range(11, 5_000, 11))
+
+
+def test_buckets_of_long_tables_stay_small(spark):
+    """A task's Python holds one bucket, so a longer table gets more buckets, not larger ones."""
+    rows = 80_000_000
+    width = _width(spark.range(rows), "id", tr.ROWS_PER_BUCKET, 1)
+    assert width <= 500_000
