@@ -45,3 +45,18 @@ def test_pairs_of_several_batches_in_one_call():
     (pairs,) = st.pair_once((0,), iter([second]), state)
     assert pairs[["batch_id", "pos", "name", "score_token"]].values.tolist() == [[1, 0, "a", "5"], [2, 0, "b", "7"]]
     assert not state.exists
+
+
+def test_changes_of_several_names_in_one_call():
+    # Made-up events: names that differ by case only, and nationalities that are missing.
+    def events(*rows):
+        frame = pd.DataFrame(rows, columns=["event_id", "name", "nationality"]).assign(score=1)
+        return frame.assign(arrival_ts=pd.Timestamp("2026-03-02") + pd.to_timedelta(frame["event_id"], unit="s"))
+
+    state = State()
+    (found,) = st.nationality_changes((0,), iter([events((3, "ann", "NO"), (1, "Ann", None)), events((2, "Ann", None), (4, "Ann", "SE"))]), state)
+    assert found["event_id"].tolist() == [1, 3, 4]
+    (found,) = st.nationality_changes((0,), iter([events((5, "Bo", None), (6, "Ann", "SE"), (7, "ann", None), (8, "Bo", None))]), state)
+    assert found["event_id"].tolist() == [5, 7]
+    (found,) = st.nationality_changes((0,), iter([events((9, "Bo", "NO"), (10, "ann", None))]), state)
+    assert found["event_id"].tolist() == [9]
