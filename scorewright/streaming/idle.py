@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scorewright.operators.events import ARRIVAL_ORDER
-from scorewright.operators.scans import bucket_width_ms, range_bucket, running_aggregates, time_bucket
+from scorewright.operators.scans import bucket_width_ms, hash_part, range_bucket, running_aggregates, time_bucket
 from scorewright.streaming import versioned
 from scorewright.streaming.sources import table_stream
+from scorewright.streaming.state import NAME_PARTS, by_name
 
 DAY_MS = 86_400_000
 SLOT_MS = 3_600_000
@@ -26,26 +27,28 @@ SPANS = ("name string, last_ts_ms long, since_ts timestamp, since_id long, until
 
 
 def last_seen(key, pdfs, state):
-    """The spans in which a player's greatest event time stayed the same, from the event that set it until the one that
-    raised it.  The first span began in an earlier micro-batch (no ``since``), the last one is still open (no ``until``)."""
+    """For each player in a part, the spans in which the greatest event time stayed the same, from the event that set it until
+    the one that raised it.  A span that began in an earlier micro-batch has no ``since``, one that is still open no ``until``."""
     rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(ARRIVAL_ORDER), kind="mergesort")
-    before = state.get[0] if state.exists else None
+    rows["event_id"] = rows["event_id"].astype("Int64")
+    names, greatest = state.get if state.exists else ([], [])
+    if names:
+        carried = pd.DataFrame({"name": pd.Series(names, dtype=object), "ts_ms": greatest, "event_id": pd.array([None] * len(names), dtype="Int64"),
+                                "arrival_ts": pd.Series([pd.NaT] * len(names), dtype=rows["arrival_ts"].dtype)})
+        rows = pd.concat([carried, rows], ignore_index=True)
+    places, first, last = by_name(rows["name"])
+    rows = rows.iloc[places]
     times = rows["ts_ms"].to_numpy(np.int64)
-    reached = np.maximum.accumulate(times if before is None else np.append(before, times))
-    raised = np.append(True, times[1:] > reached[:-1]) if before is None else times > reached[:-1]
-    if not raised.any():
-        return
-    rows = rows[raised]
-    state.update((int(reached[-1]),))
-    spans = pd.DataFrame({"last_ts_ms": rows["ts_ms"], "since_ts": rows["arrival_ts"], "since_id": rows["event_id"].astype("Int64")})
-    if before is not None:
-        carried = pd.DataFrame({"last_ts_ms": [before], "since_ts": pd.Series([pd.NaT], dtype=spans["since_ts"].dtype),
-                                "since_id": pd.array([None], dtype="Int64")})
-        spans = pd.concat([carried, spans], ignore_index=True)
-    spans["until_ts"], spans["until_id"] = spans["since_ts"].shift(-1), spans["since_id"].shift(-1)
-    spans["newest"] = np.arange(len(spans)) == len(spans) - 1
-    spans.insert(0, "name", key[0])
-    yield spans
+    reached = pd.Series(times).groupby(np.cumsum(first)).cummax().to_numpy()
+    state.update((rows["name"][last].tolist(), reached[last].tolist()))
+
+    raised = first | np.append(True, times[1:] > reached[:-1])
+    rows, player, old = rows[raised], np.cumsum(first)[raised], places[raised] < len(names)
+    newest = np.append(player[1:] != player[:-1], True)
+    spans = pd.DataFrame({"name": rows["name"], "last_ts_ms": rows["ts_ms"], "since_ts": rows["arrival_ts"], "since_id": rows["event_id"],
+                          "until_ts": rows["arrival_ts"].shift(-1).mask(newest), "until_id": rows["event_id"].shift(-1).mask(newest), "newest": newest})
+    # A span carried over whose player was not heard of later is no news.
+    yield spans[~(old & newest)]
 
 
 def _at(side: str):
@@ -81,7 +84,8 @@ def idle_players(spark: SparkSession, source: str, output: str, checkpoint: str,
     so a player who returns with an old event can be reported at once.  Copies change nothing.  The greatest event time of
     every player stays in the state store; for long-running jobs use the RocksDB store, which keeps it on disk."""
     events = table_stream(spark, "score_events", source).select("name", "ts_ms", *ARRIVAL_ORDER)
-    spans = events.groupBy("name").applyInPandasWithState(last_seen, SPANS, "last_ts_ms long", "append", GroupStateTimeout.NoTimeout)
+    spans = events.withColumn("part", hash_part("name", NAME_PARTS)).groupBy("part").applyInPandasWithState(
+        last_seen, SPANS, "name array<string>, last_ts_ms array<long>", "append", GroupStateTimeout.NoTimeout)
     waiting = f"{output}/waiting"
 
     def report(batch: DataFrame, batch_id: int) -> None:
