@@ -3,6 +3,9 @@
 Event time only moves on when an event arrives, so a player's silence is noticed at another one's event.
 The latest event of each player waits in a table cut by the time at which it is due.  A micro-batch reads only the
 slots that event time passes in it, not all players.
+
+Most events only end a short silence.  Event time at the end of each stretch of arrivals, a small table, rules them out
+before any are sorted.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -23,6 +26,7 @@ from scorewright.streaming.state import NAME_PARTS, by_name
 
 DAY_MS = 86_400_000
 SLOT_MS = 3_600_000
+ROWS_PER_STRETCH = 1_000
 SPANS = ("name string, last_ts_ms long, since_ts timestamp, since_id long, until_ts timestamp, until_id long, newest boolean")
 
 
@@ -66,14 +70,30 @@ def _due_slots(spark: SparkSession, root: str, after: int, upto: int, batch_id:
         return None
 
 
-def _noticed(spans: DataFrame, steps: DataFrame, started: int | None) -> DataFrame:
-    """``spans`` with ``noticed``, the first event at which event time has reached ``due`` and the span has begun."""
-    marks = steps.select(F.col("now").alias("due"), F.struct(*ARRIVAL_ORDER).alias("reached"))
-    # Both in falling order of time: the last step before a span is the first one to reach its due time.
-    both = marks.unionByName(spans, allowMissingColumns=True).withColumn("back", -F.col("due")).withColumn("is_span", F.col("reached").isNull())
-    found = running_aggregates(both, [], ["back", "is_span"], range_bucket("back", SLOT_MS), {"first": ("min", F.col("reached"))}).where("is_span")
+def may_be_silent(spans: DataFrame, stretches: DataFrame, width_ms: int, started: int | None) -> DataFrame:
+    """``spans`` without those that ended before event time can have reached ``due``.  ``stretches`` has the greatest event time
+    (``now``) of each ``stretch`` of ``width_ms`` of arrivals.  Spans that began or end in another micro-batch stay."""
+    so_far = F.max("now").over(Window.partitionBy(F.lit(0)).orderBy("stretch"))
+    ends = stretches.select("stretch", F.greatest(so_far, F.lit(started).cast("long")).alias("by_then"))
+    both = spans.join(F.broadcast(ends), time_bucket("until_ts", width_ms) == F.col("stretch"), "left")
+    return both.where("since_id is null or until_id is null or due <= by_then").select(*spans.columns)
+
+
+def _first_reaching(spans: DataFrame, marks: DataFrame) -> DataFrame:
+    """``spans`` with ``first``, the least ``reached`` of the ``marks`` (now, reached) at or after ``due``."""
+    # Both in falling order of time, so that these marks come before the span.
+    both = (marks.withColumnRenamed("now", "due").unionByName(spans, allowMissingColumns=True)
+            .withColumn("back", -F.col("due")).withColumn("is_span", F.col("reached").isNull()))
+    return running_aggregates(both, [], ["back", "is_span"], range_bucket("back", SLOT_MS), {"first": ("min", F.col("reached"))}).where("is_span")
+
+
+def _noticed(spans: DataFrame, begun: DataFrame, stretches: DataFrame, started: int | None) -> DataFrame:
+    """``spans`` with ``noticed``, the first event at which event time has reached ``due`` and the span has begun.  ``begun`` has
+    the events (now, reached, stretch) that moved their player's time on; only the stretches in question are searched."""
     waited = F.lit(True) if started is None else F.col("due") > started
-    return found.withColumn("noticed", F.greatest("since", F.when(waited, F.col("first"))))
+    searched = _first_reaching(spans.where(waited), stretches.select("now", F.col("stretch").alias("reached"))).select(F.col("first").alias("stretch")).distinct()
+    marks = begun.join(F.broadcast(searched), "stretch", "left_semi").select("now", "reached")
+    return _first_reaching(spans, marks).withColumn("noticed", F.greatest("since", F.when(waited, F.col("first"))))
 
 
 def idle_players(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict, idle_ms: int = DAY_MS) -> StreamingQuery:
@@ -100,25 +120,24 @@ def idle_players(spark: SparkSession, source: str, output: str, checkpoint: str,
             now = newest if started is None else max(started, newest)
 
             # An event that moves event time on also raises its own player's, so the spans hold all such events.
-            begun = batch.where("since_id is not null").select("last_ts_ms", F.col("since_ts").alias("arrival_ts"), F.col("since_id").alias("event_id"))
-            steps = running_aggregates(begun, [], ARRIVAL_ORDER, time_bucket("arrival_ts", bucket_width_ms(begun)),
-                                       {"earlier": ("max", F.col("last_ts_ms"))}, inclusive=False)
-            steps = steps.where(F.col("last_ts_ms") > F.coalesce("earlier", F.lit(started), F.lit(-1 << 62)))
-            if started is not None:
-                steps = steps.where(F.col("last_ts_ms") > started)
+            width = bucket_width_ms(batch, "since_ts", ROWS_PER_STRETCH)
+            begun = batch.where("since_id is not null").select(F.col("last_ts_ms").alias("now"), _at("since").alias("reached"), time_bucket("since_ts", width).alias("stretch"))
+            stretches = begun.groupBy("stretch").agg(F.max("now").alias("now"))
 
             named = batch.where("name is not null")
-            pool = named.drop("newest")
+            pool = may_be_silent(named, stretches, width, started).drop("newest")
             if started is not None:
                 # What waits was last heard of by then, so it is due within one idle time.
                 left = _due_slots(s, waiting, started, min(now, started + idle_ms), batch_id)
                 if left is not None:
                     pool = pool.unionByName(left.where(F.col("due") > started))
             pool = pool.where(F.col("due") <= now).groupBy("name", "last_ts_ms", "due").agg(F.min(_at("since")).alias("since"), F.min(_at("until")).alias("until"))
-            found = _noticed(pool.where("since is not null"), steps.withColumnRenamed("last_ts_ms", "now"), started)
+            pool = pool.where("since is not null").persist()
+            found = _noticed(pool, begun, stretches, started)
             silent = found.where(F.col("until").isNull() | (F.col("noticed") < F.col("until")))
             (silent.select("name", "last_ts_ms", F.col("noticed.event_id").alias("noticed_event_id"))
              .write.mode("overwrite").parquet(f"{output}/reports/batch={batch_id:012d}"))
+            pool.unpersist()
 
             # Later micro-batches need the span that is still open and the end of the one that was.
             later = named.where((F.col("newest") | F.col("since_id").isNull()) & (F.col("due") > now)).drop("newest")

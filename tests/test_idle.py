@@ -29,3 +29,17 @@ def test_each_silence_is_reported_once(spark, idle_ms, chunks):
     out = land_and_run(spark, events, lambda src, out, ck: [idle.idle_players(spark, src, out, ck, DRAIN, idle_ms)], chunks)
     want = expected(events, idle_ms)
     assert want and sorted(tuple(r) for r in idle.idle_reports(spark, out).collect()) == want
+
+
+def test_short_silences_are_ruled_out_by_stretch(spark):
+    # Made-up spans over two stretches of 10 s of arrivals, after which event time is 40 and 100.
+    stretches = spark.createDataFrame([(0, 40), (1, 100)], "stretch long, now long")
+    rows = [("ended early", 1, 3, 2, 50), ("ended late", 1, 13, 2, 50), ("still open", 1, None, None, 50), ("began before", None, 3, 2, 50)]
+    spans = spark.createDataFrame(rows, "name string, since_id long, until_s long, until_id long, due long")
+    spans = spans.withColumn("until_ts", F.timestamp_seconds("until_s")).drop("until_s")
+
+    def left(started):
+        return {r.name for r in idle.may_be_silent(spans, stretches, 10_000, started).collect()}
+
+    assert left(None) == left(45) == {"ended late", "still open", "began before"}
+    assert left(60) == {name for name, *_ in rows}
