@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm import similar
 from scorewright.llm.graph import components
-from scorewright.llm.tables import settled, if_small
+from scorewright.llm.tables import if_small, passing, settled
 from scorewright.llm.words import mixed, shingles
 from scorewright.session import ship_package
 
@@ -113,22 +113,23 @@ def jaccard_join(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     ship_package(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     docs = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
-    sketches = settled(_sketch(docs, runs_needed(similarity, recall)), "sketches")
-    classes = settled(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "texts")
-    reps = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    picks = reps.select(F.col("doc_id").alias("id"), F.explode(F.arrays_zip("first", "second")).alias("p"))
-    first = settled(similar.crowded(picks.select("id", F.col("p.first").alias("key"), F.col("p.second").alias("next"))), "paths")
-    split = first.where(F.col("n") > similar.FEW).select("id", F.explode("next").alias("key"))
-    second = similar.crowded(split)
-    cells = settled(similar.few_cells(first.where(F.col("n") <= similar.FEW))
-                    .union(similar.few_cells(second.where(F.col("n") <= similar.FEW)))
-                    .union(similar.many_cells(second.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "cells")
-    compared = if_small(cells.select(F.col("id").alias("doc_id")).distinct())
-    sets = settled(_sets(docs.drop("digest").join(compared, "doc_id", "left_semi")), "sets")
-    near = settled(components(similar.links(cells, sets, similarity)), "classes")
-    members = near.join(classes, near["node"] == classes["id"]).select(F.col("root").alias("key"), "id", "copies")
-    counts = _link_counts(members, sets, similarity)
-    by_text = (classes.join(near, classes["id"] == near["node"], "left").join(counts, "id", "left")
-               .select("digest", F.coalesce("root", "id").alias("class_id"),
-                       (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return sketches.select("doc_id", "digest").join(by_text, "digest").select("doc_id", "class_id", "n_links")
+    with passing(docs.sparkSession):
+        sketches = settled(_sketch(docs, runs_needed(similarity, recall)), "sketches")
+        classes = settled(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "texts")
+        reps = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        picks = reps.select(F.col("doc_id").alias("id"), F.explode(F.arrays_zip("first", "second")).alias("p"))
+        first = settled(similar.crowded(picks.select("id", F.col("p.first").alias("key"), F.col("p.second").alias("next"))), "paths")
+        split = first.where(F.col("n") > similar.FEW).select("id", F.explode("next").alias("key"))
+        second = similar.crowded(split)
+        cells = settled(similar.few_cells(first.where(F.col("n") <= similar.FEW))
+                        .union(similar.few_cells(second.where(F.col("n") <= similar.FEW)))
+                        .union(similar.many_cells(second.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "cells")
+        compared = if_small(cells.select(F.col("id").alias("doc_id")).distinct())
+        sets = settled(_sets(docs.drop("digest").join(compared, "doc_id", "left_semi")), "sets")
+        near = settled(components(similar.links(cells, sets, similarity)), "classes")
+        members = near.join(classes, near["node"] == classes["id"]).select(F.col("root").alias("key"), "id", "copies")
+        counts = _link_counts(members, sets, similarity)
+        by_text = (classes.join(near, classes["id"] == near["node"], "left").join(counts, "id", "left")
+                   .select("digest", F.coalesce("root", "id").alias("class_id"),
+                           (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+        return settled(sketches.select("doc_id", "digest").join(by_text, "digest").select("doc_id", "class_id", "n_links"), "joined", keep=True)

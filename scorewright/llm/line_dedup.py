@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm import similar
 from scorewright.llm.graph import components
-from scorewright.llm.tables import if_small, settled
+from scorewright.llm.tables import if_small, passing, settled
 from scorewright.session import ship_package
 
 SIMILARITY = 0.8
@@ -127,29 +127,36 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ship_package(docs.sparkSession)
     # A line that starts above the blank is not blank, which spares most lines the pattern.
     written = (F.col("line") >= "!") | F.rlike("line", F.lit(r"\S"))
-    lines = settled(docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-                    .where(written).withColumn("digest", F.unhex(F.md5("line"))), "all_lines", "zstd")
-    texts = settled(_sketched(lines).groupBy("digest", "bands").agg(F.count(F.lit(1)).alias("copies"))
-                    .withColumn("id", F.monotonically_increasing_id()), "lines")
-    keys = texts.select("id", F.explode("bands").alias("key"))
-    sizes = settled(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sizes")
-    shared = settled(keys.join(if_small(sizes), "key"), "bands")
-    met = settled(similar.few_cells(shared.where(F.col("n") <= similar.FEW))
-                  .union(similar.many_cells(shared.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "met")
-    sharing = if_small(settled(texts.select("digest", "id").join(met.select("id").distinct(), "id"), "sharing"))
-    cells = settled(similar.promising(met, _parities(lines.join(sharing, "digest")), similarity), "cells")
+    with passing(docs.sparkSession):
+        lines = settled(docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+                        .where(written).withColumn("digest", F.unhex(F.md5("line"))), "all_lines", "zstd")
+        groups = if_small(_groups(lines, similarity))
+        repeated = settled(lines.select("doc_id", "line_no", "digest").join(groups, "digest").select("doc_id", "line_no", "root"), "repeated")
+        kept = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))
+        return settled(repeated.join(if_small(settled(kept, "kept")), "root").where(F.struct("doc_id", "line_no") != F.col("kept"))
+                       .select("doc_id", "line_no"), "drops", keep=True)
+
+
+def _groups(lines: DataFrame, similarity: float) -> DataFrame:
+    """``digest, root`` of every line that has an exact or near copy; copies share their root."""
+    with passing(lines.sparkSession):
+        texts = settled(_sketched(lines).groupBy("digest", "bands").agg(F.count(F.lit(1)).alias("copies"))
+                        .withColumn("id", F.monotonically_increasing_id()), "lines")
+        copied = settled(texts.where("copies > 1").select("digest"), "copied", keep=True)
+        keys = texts.select("id", F.explode("bands").alias("key"))
+        sizes = settled(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sizes")
+        shared = settled(keys.join(if_small(sizes), "key"), "bands")
+        met = settled(similar.few_cells(shared.where(F.col("n") <= similar.FEW))
+                      .union(similar.many_cells(shared.where(F.col("n") > similar.FEW)).select("cell", "id")).distinct(), "met")
+        sharing = if_small(settled(texts.select("digest", "id").join(met.select("id").distinct(), "id"), "sharing", keep=True))
+        cells = settled(similar.promising(met, _parities(lines.join(sharing, "digest")), similarity), "cells", keep=True)
     compared = if_small(settled(sharing.join(cells.select("id").distinct(), "id").select("digest", "id"), "compared"))
     # Lines take a fraction of the room of their shingles, which are cut where they are compared.
     sets = settled(lines.join(compared, "digest").dropDuplicates(["digest"]).select("id", "line"), "sets")
     near = components(similar.links(cells, sets, similarity, _with_shingles)).join(compared, F.col("node") == F.col("id"))
     # Eight bytes name a component of near copies, sixteen a line that has exact copies only.
     near = near.select("digest", F.unhex(F.lpad(F.hex("root"), 16, "0")).alias("root"))
-    groups = (texts.where("copies > 1").select("digest").join(near, "digest", "full")
-              .select("digest", F.coalesce("root", "digest").alias("root")))
-    repeated = settled(lines.select("doc_id", "line_no", "digest").join(if_small(settled(groups, "groups")), "digest")
-                       .select("doc_id", "line_no", "root"), "repeated")
-    kept = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))
-    return repeated.join(if_small(settled(kept, "kept")), "root").where(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no")
+    return settled(copied.join(near, "digest", "full").select("digest", F.coalesce("root", "digest").alias("root")), "groups")
 
 
 def line_dedup(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -159,7 +166,7 @@ def line_dedup(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     text and a row with a null ``doc_id`` stay as they are; a text whose lines are all kept
     elsewhere becomes empty.  Rows that repeat a ``doc_id`` lose the same lines.  Needs ``doc_id,
     text``; an empty table gives no row."""
-    drops = settled(repeated_lines(docs, similarity), "drops")
+    drops = repeated_lines(docs, similarity)
     by_doc = if_small(drops.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped")), drops)
     # The lines are a column of their own, so that they are cut once and not for each kept line.
     wide = docs.drop("lines_dropped").alias("d").join(by_doc.alias("x"), F.col("d.doc_id") == F.col("x.doc_id"), "left").select(

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.session import work_folder
@@ -11,10 +15,32 @@ from scorewright.session import work_folder
 BROADCAST_KEYS = 2_000_000
 
 
-def settled(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+# Folders of the tables written in each open ``passing`` block, the innermost last.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
+
+
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``settled`` writes inside the block are removed when it ends, since they take more
+    room than the documents.  What must outlast the block is written with ``keep``."""
+    made: list[str] = []
+    token = _passing.set((*_passing.get(), made))
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def settled(df: DataFrame, name: str, compression: str = "snappy", keep: bool = False) -> DataFrame:
     """``df`` written once and read back: later steps never run its plan again, also after
-    an executor was lost."""
+    an executor was lost.  With ``keep`` it outlasts the innermost ``passing`` block, but not the one around that."""
     path = work_folder(df.sparkSession, "llm", name, fresh=True)
+    blocks = _passing.get()[:-1] if keep else _passing.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

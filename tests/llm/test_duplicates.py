@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import Counter
 
 import pytest
 
-from scorewright.llm import decontamination, graph, jaccard_join, line_dedup, similar
+from scorewright.llm import decontamination, graph, jaccard_join, line_dedup, similar, tables
 from scorewright.llm.words import shingles
 from tests.llm.odd_rows import documents, odd_documents
 
@@ -93,6 +94,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert got == set(roots.values())
 
 
+@pytest.mark.parametrize("operator", [line_dedup.line_dedup, jaccard_join.jaccard_join])
+def test_tables_between_steps_are_removed(spark, tmp_path, monkeypatch, operator):
+    monkeypatch.setattr(tables, "work_folder", lambda _, *parts, fresh: str(tmp_path / f"{parts[-1]}-{uuid.uuid4().hex}"))
+    found = operator(documents(spark, near_copies(7, 4, 4, 1)))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert found.count() == 20
+
+
 def distance(item: str, text: str) -> int:
     """Smallest edit distance between ``item`` and any part of ``text``, cell by cell."""
     row = [0] * (len(text) + 1)
